@@ -196,7 +196,8 @@ def enriched_groups(
     """Enriched and labelled facts, pre-aggregated on the label inputs.
 
     Sums over these rows equal sums over :func:`fact_enriched`; ``rows``
-    counts the enriched rows each group stands for.
+    counts the enriched rows each group stands for. The province is
+    lower-cased, as the mart groups it; ``team`` is the matched contract team.
     """
     pre = (
         window_facts(pnl_fact, period)
@@ -212,6 +213,7 @@ def enriched_groups(
         labels["customer_type"].alias("customer_type"),
         labels["partner"].alias("partner"),
         labels["project"].alias("project"),
+        F.col("ka_team").alias("team"),
         *MEASURES,
         "rows",
     )

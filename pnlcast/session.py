@@ -30,6 +30,7 @@ def build_session(
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("PNLCAST_DRIVER_MEMORY", "8g"))
     )
     for key, value in RECOMMENDED_CONF.items():
