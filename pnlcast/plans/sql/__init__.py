@@ -11,7 +11,7 @@ import re
 from pathlib import Path
 
 _DIR = Path(__file__).parent
-_REF = re.compile(r"\{([a-z_0-9]+)\}")
+_REF = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 def load_sql(name: str) -> str:
