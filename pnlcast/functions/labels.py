@@ -12,10 +12,12 @@ THOUSAND = 1e3
 def magnitude_label(v: Column) -> Column:
     """Short label: ``2.5B`` from 1e9 up, ``5000.0K`` from 1e3 up, else ``999.0``.
 
-    There is no millions tier and negative values are never shortened.
+    There is no millions tier and negative values are never shortened;
+    NULL stays NULL.
     """
     return (
-        F.when(v >= BILLION, F.format_string("%.1fB", v / BILLION))
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(v >= BILLION, F.format_string("%.1fB", v / BILLION))
         .when(v >= THOUSAND, F.format_string("%.1fK", v / THOUSAND))
         .otherwise(F.format_string("%.1f", v))
     )
