@@ -38,8 +38,8 @@ MODEL_FIELDS = [
     T.StructField("first_ds", T.DateType()),
     T.StructField("last_ds", T.DateType()),
     T.StructField("y_scale", T.DoubleType()),
-    T.StructField("k", T.DoubleType()),
-    T.StructField("m", T.DoubleType()),
+    T.StructField("trend_slope", T.DoubleType()),
+    T.StructField("trend_offset", T.DoubleType()),
     T.StructField("sigma", T.DoubleType()),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
@@ -166,7 +166,7 @@ def _fit_group_fn(keys: list[str], spec: ForecastSpec):
 
         row.update(
             status=r.status, n_obs=r.n_obs, first_ds=as_date(r.first_day), last_ds=as_date(r.last_day),
-            y_scale=r.y_scale, k=r.k, m=r.m, sigma=r.sigma, changepoints=r.changepoints, deltas=r.deltas,
+            y_scale=r.y_scale, trend_slope=r.k, trend_offset=r.m, sigma=r.sigma, changepoints=r.changepoints, deltas=r.deltas,
             delta_scale=r.delta_scale, season_lengths=r.season_lengths, season_offsets=r.season_offsets,
             season_values=r.season_values, holiday_names=r.holiday_names, holiday_effects=r.holiday_effects,
         )
@@ -176,6 +176,9 @@ def _fit_group_fn(keys: list[str], spec: ForecastSpec):
 
 
 def model_schema(series: DataFrame, keys: list[str]) -> T.StructType:
+    clash = set(keys) & {f.name for f in MODEL_FIELDS}
+    if clash:
+        raise ValueError(f"series keys {sorted(clash)} clash with model table columns; rename them")
     key_fields = [series.schema[k] for k in keys]
     return T.StructType(key_fields + MODEL_FIELDS)
 
@@ -223,31 +226,38 @@ def score(
         d = d.withColumn("_series", F.lit(0))
         m = m.withColumn("_series", F.lit(0))
         join_keys = ["_series"]
-    m = m.select(*[F.col(k).alias(f"_m_{k}") for k in join_keys], *[f.name for f in MODEL_FIELDS])
+    # Model columns get a prefix so that no key or day column can clash with them.
+    m = m.select(
+        *[F.col(k).alias(f"_m_{k}") for k in join_keys],
+        *[F.col(f.name).alias(f"_m_{f.name}") for f in MODEL_FIELDS],
+    )
     cond = F.lit(True)
     for k in join_keys:
         cond = cond & d[k].eqNullSafe(m[f"_m_{k}"])
     j = d.join(m, cond, "left").drop(*[f"_m_{k}" for k in join_keys])
 
+    def c(name: str):
+        return F.col(f"_m_{name}")
+
     day = F.unix_date(F.col("ds"))
-    span = (F.unix_date("last_ds") - F.unix_date("first_ds")).cast("double")
-    t = (day - F.unix_date("first_ds")).cast("double") / span
+    span = (F.unix_date(c("last_ds")) - F.unix_date(c("first_ds"))).cast("double")
+    t = (day - F.unix_date(c("first_ds"))).cast("double") / span
     hinge = F.aggregate(
-        F.zip_with("changepoints", "deltas", lambda c, dl: dl * F.greatest(t - c, F.lit(0.0))),
+        F.zip_with(c("changepoints"), c("deltas"), lambda cp, dl: dl * F.greatest(t - cp, F.lit(0.0))),
         F.lit(0.0),
         lambda acc, x: acc + x,
     )
-    trend_s = F.col("k") * t + F.col("m") + hinge
-    n_seasons = F.size("season_lengths")
+    trend_s = c("trend_slope") * t + c("trend_offset") + hinge
+    n_seasons = F.size(c("season_lengths"))
     season_s = F.when(n_seasons > 0, F.aggregate(
         F.sequence(F.lit(0), n_seasons - 1),
         F.lit(0.0),
         lambda acc, i: acc + F.element_at(
-            "season_values",
-            F.element_at("season_offsets", i + 1) + F.pmod(day, F.element_at("season_lengths", i + 1)) + 1,
+            c("season_values"),
+            F.element_at(c("season_offsets"), i + 1) + F.pmod(day, F.element_at(c("season_lengths"), i + 1)) + 1,
         ),
     )).otherwise(F.lit(0.0))
-    effects = F.map_from_arrays("holiday_names", "holiday_effects")
+    effects = F.map_from_arrays(c("holiday_names"), c("holiday_effects"))
     holiday_s = F.coalesce(
         F.aggregate(
             F.coalesce(F.col("holidays"), F.array().cast("array<string>")),
@@ -257,19 +267,20 @@ def score(
         F.lit(0.0),
     )
     ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
-    n_cp = F.size("changepoints").cast("double")
-    var_s = F.pow("sigma", 2) + F.lit(2.0 / 3.0) * n_cp * F.pow("delta_scale", 2) * F.pow(ahead, 3)
+    n_cp = F.size(c("changepoints")).cast("double")
+    var_s = F.pow(c("sigma"), 2) + F.lit(2.0 / 3.0) * n_cp * F.pow(c("delta_scale"), 2) * F.pow(ahead, 3)
     z = _z(spec.interval_width)
-    ok = F.col("status") == "ok"
-    yhat = (trend_s + season_s + holiday_s) * F.col("y_scale")
-    half = F.lit(z) * F.sqrt(var_s) * F.col("y_scale")
+    ok = c("status") == "ok"
+    yhat = (trend_s + season_s + holiday_s) * c("y_scale")
+    half = F.lit(z) * F.sqrt(var_s) * c("y_scale")
     out = (
         j.withColumn("_yhat", yhat)
         .withColumn("_half", half)
-        .withColumn("trend", F.when(ok, trend_s * F.col("y_scale")))
+        .withColumn("trend", F.when(ok, trend_s * c("y_scale")))
         .withColumn("forecast_value", F.when(ok, F.col("_yhat")))
         .withColumn("forecast_lower", F.when(ok, F.col("_yhat") - F.col("_half")))
         .withColumn("forecast_upper", F.when(ok, F.col("_yhat") + F.col("_half")))
+        .withColumn("status", c("status"))
     )
     passthrough = [c for c in days.columns if c not in keys and c != "ds"]
     return out.select(
