@@ -152,6 +152,62 @@ def lasso_cd(G: np.ndarray, g: np.ndarray, lam: float, x0: np.ndarray, tol: floa
     return x
 
 
+def lasso_active_set(
+    G: np.ndarray, g: np.ndarray, lam: float, x0: np.ndarray, tol: float = 1e-10, max_steps: int = 1000
+) -> np.ndarray:
+    """Minimise ``x'Gx/2 - g'x + lam*|x|_1`` exactly by feature-sign search.
+
+    The active set and the signs of its coefficients are updated until the
+    optimality conditions hold: each step solves the small linear system of
+    the active set and line-searches through the points where a coefficient
+    changes sign, so the objective falls strictly and the search ends after
+    finitely many steps. Falls back to coordinate descent if it does not.
+    """
+    p = len(g)
+    if p == 0:
+        return x0.copy()
+    x = x0.copy()
+
+    def objective(z: np.ndarray) -> float:
+        return 0.5 * float(z @ G @ z) - float(g @ z) + lam * float(np.sum(np.abs(z)))
+
+    scale = tol * (1.0 + lam + float(np.max(np.abs(g))))
+    for _ in range(max_steps):
+        grad = G @ x - g
+        theta = np.sign(x)
+        active = x != 0
+        if np.all(np.abs(grad[active] + lam * theta[active]) <= scale):
+            violation = np.where(active, -np.inf, np.abs(grad) - lam)
+            i = int(np.argmax(violation))
+            if violation[i] <= scale:
+                return x
+            theta[i] = -np.sign(grad[i])
+            active[i] = True
+        idx = np.flatnonzero(active)
+        old = x[idx]
+        new = np.linalg.lstsq(G[np.ix_(idx, idx)], g[idx] - lam * theta[idx], rcond=None)[0]
+        step = new - old
+        candidates = [new]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cross = -old / step
+        for t in np.unique(cross[(old != 0) & (cross > 0) & (cross < 1)]):
+            c = old + t * step
+            c[np.abs(c) <= 1e-14 * (1 + np.abs(old))] = 0.0
+            c[np.isclose(cross, t) & (old != 0)] = 0.0
+            candidates.append(c)
+        best, best_val = x[idx], objective(x)
+        for c in candidates:
+            trial = x.copy()
+            trial[idx] = c
+            val = objective(trial)
+            if val < best_val - 1e-15 * max(1.0, abs(best_val)):
+                best, best_val = c, val
+        if best is x[idx] or np.array_equal(best, x[idx]):
+            break
+        x[idx] = best
+    return lasso_cd(G, g, lam, x, tol=tol)
+
+
 @dataclass
 class FitResult:
     status: str
@@ -236,7 +292,7 @@ def fit_series(
         G = BtB - AtB.T @ KAB
         g = Bty - AtB.T @ KAy
         G = (G + G.T) / 2
-        delta = lasso_cd(G, g, lam * sigma2, delta, tol=spec.tol * 1e-2)
+        delta = lasso_active_set(G, g, lam * sigma2, delta)
         u = KAy - KAB @ delta
         rss = yty - 2 * (u @ Aty + delta @ Bty) + u @ AtA @ u + 2 * u @ AtB @ delta + delta @ BtB @ delta
         rss = max(rss, 0.0)

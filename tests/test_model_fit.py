@@ -134,3 +134,21 @@ def test_changepoint_positions():
     assert list(mf.changepoint_positions(10, DECLARED)) == list(np.round(np.arange(1, 8) * 7 / 7).astype(int))
     assert len(mf.changepoint_positions(2, DECLARED)) == 0
     assert len(mf.changepoint_positions(1000, DECLARED)) == 25
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_active_set_lasso_is_optimal(seed):
+    rng = np.random.default_rng(seed)
+    t = np.sort(rng.uniform(0, 1, 60))
+    # Hinge columns like the trend's: strongly correlated.
+    B = np.maximum(t[:, None] - np.linspace(0.03, 0.8, 25)[None, :], 0)
+    G = B.T @ B + 1e-9 * np.eye(25)
+    g = B.T @ (np.sin(6 * t) + rng.normal(0, 0.1, 60))
+    lam = 10 ** rng.uniform(-4, -1)
+    x = mf.lasso_active_set(G, g, lam, np.zeros(25))
+    grad = G @ x - g
+    on = x != 0
+    assert np.allclose(grad[on], -lam * np.sign(x[on]), atol=1e-7)
+    assert np.all(np.abs(grad[~on]) <= lam + 1e-7)
+    obj = lambda z: 0.5 * z @ G @ z - g @ z + lam * np.abs(z).sum()
+    assert obj(x) <= obj(mf.lasso_cd(G, g, lam, np.zeros(25), tol=1e-12, max_sweeps=200)) + 1e-9
