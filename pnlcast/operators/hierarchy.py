@@ -122,3 +122,13 @@ def contact_roots(contact: DataFrame) -> DataFrame:
         "id", F.col("anc").alias("root"), F.col("dist").cast("int").alias("depth"), F.lit(True).alias("in_cycle")
     )
     return resolved.unionByName(in_cycle)
+
+
+def account_chains(roots: DataFrame) -> DataFrame:
+    """Per top-level account: how many contacts resolve to it, the longest
+    chain of links leading to it, and whether it closes a cycle."""
+    return roots.groupBy("root").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.max(F.col("in_cycle").cast("int")).cast("boolean").alias("in_cycle"),
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import DECLARED, REPORT_START, ForecastSpec, ReportPeriod
+from pnlcast.config import DECLARED, PRESETS, REPORT_START, ForecastSpec, ReportPeriod
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
@@ -164,6 +164,22 @@ def forecast_backtest(spark: SparkSession, source_dir: str, spec: ForecastSpec =
     return report.accuracy(scored, ["cutoff"])
 
 
+def forecast_preset_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backtest accuracy of each seasonality preset on the truck series, side by side.
+
+    The declared preset (orders 100, prior scale 50) and the standard one
+    (orders 10 and 3, prior scale 10) answer which setting forecasts better.
+    """
+    parts = [
+        forecast_backtest(spark, source_dir, spec).withColumn("preset", F.lit(name))
+        for name, spec in PRESETS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("preset", "cutoff", "n_days", "actual", "predicted", "mape", "coverage")
+
+
 def holiday_effects(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
     """Fitted effect in VND per day of each holiday that falls on an observed day."""
     calendar = _calendar(spark, source_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pnlcast.config import REPORT_START, ReportPeriod
 from pnlcast.operators import analytics, audit, mart, series
-from pnlcast.operators.hierarchy import contact_roots
+from pnlcast.operators.hierarchy import account_chains, contact_roots
 from pnlcast.sources.tables import read_table
 
 PERIOD = ReportPeriod()
@@ -120,6 +120,11 @@ def contact_hierarchy_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     return contact_roots(read_table(spark, source_dir, "contact"))
 
 
+def contact_account_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per top-level account: contacts resolving to it and its longest chain."""
+    return account_chains(contact_roots(read_table(spark, source_dir, "contact")))
+
+
 def ledger_mart_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.ledger_fact_reconcile(
         read_table(spark, source_dir, "oc_revenue"), read_table(spark, source_dir, "pnl_fact"),

@@ -66,3 +66,16 @@ def test_two_account_cycle(spark):
     rows = [("a", "b"), ("b", "a"), ("c", "a"), ("d", None)]
     got = {r.id: (r.root, r.depth, r.in_cycle) for r in contact_roots(spark.createDataFrame(rows, CONTACT)).collect()}
     assert got == {"a": ("a", 0, True), "b": ("a", 0, True), "c": ("a", 1, True), "d": ("d", 0, False)}
+
+
+def test_account_chains(spark):
+    from pnlcast.operators.hierarchy import account_chains
+
+    rows = build(3)
+    roots = walk(rows)
+    want = {}
+    for _, (root, depth, cyc) in roots.items():
+        n, d, c = want.get(root, (0, 0, False))
+        want[root] = (n + 1, max(d, depth), c or cyc)
+    got = account_chains(contact_roots(spark.createDataFrame(rows, CONTACT))).collect()
+    assert {r.root: (r.contacts, r.max_depth, r.in_cycle) for r in got} == want
