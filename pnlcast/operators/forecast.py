@@ -12,9 +12,11 @@ A series frame is ``(keys..., ds, y)``. The steps:
   array reads per row whatever the Fourier order.
 * :func:`forecast` does both over the observed days plus a horizon.
 
-The band is the central predictive interval of a normal approximation:
-observation noise plus the variance of future trend changes, whose rate and
-size are those of the fitted changepoints.
+The band is the central predictive interval: the empirical quantiles of each
+series' in-sample residuals (sales noise is heavy-tailed, so a normal band
+would be too wide on ordinary days), widened on the horizon by the variance
+of future trend changes, whose rate and size are those of the fitted
+changepoints.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ MODEL_FIELDS = [
     T.StructField("season_values", T.ArrayType(T.DoubleType())),
     T.StructField("holiday_names", T.ArrayType(T.StringType())),
     T.StructField("holiday_effects", T.ArrayType(T.DoubleType())),
+    T.StructField("band_lower", T.DoubleType()),
+    T.StructField("band_upper", T.DoubleType()),
 ]
 
 EPOCH = dt.date(1970, 1, 1)
@@ -169,6 +173,7 @@ def _fit_group_fn(keys: list[str], spec: ForecastSpec):
             y_scale=r.y_scale, trend_slope=r.k, trend_offset=r.m, sigma=r.sigma, changepoints=r.changepoints, deltas=r.deltas,
             delta_scale=r.delta_scale, season_lengths=r.season_lengths, season_offsets=r.season_offsets,
             season_values=r.season_values, holiday_names=r.holiday_names, holiday_effects=r.holiday_effects,
+            band_lower=r.band_lower, band_upper=r.band_upper,
         )
         return pd.DataFrame([row])
 
@@ -268,18 +273,19 @@ def score(
     )
     ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
     n_cp = F.size(c("changepoints")).cast("double")
-    var_s = F.pow(c("sigma"), 2) + F.lit(2.0 / 3.0) * n_cp * F.pow(c("delta_scale"), 2) * F.pow(ahead, 3)
+    trend_var = F.lit(2.0 / 3.0) * n_cp * F.pow(c("delta_scale"), 2) * F.pow(ahead, 3)
     z = _z(spec.interval_width)
     ok = c("status") == "ok"
     yhat = (trend_s + season_s + holiday_s) * c("y_scale")
-    half = F.lit(z) * F.sqrt(var_s) * c("y_scale")
+    # Noise quantiles of the fit, widened by the spread of future trend changes.
+    down = F.sqrt(F.pow(c("band_lower"), 2) + F.lit(z * z) * trend_var) * c("y_scale")
+    up = F.sqrt(F.pow(c("band_upper"), 2) + F.lit(z * z) * trend_var) * c("y_scale")
     out = (
         j.withColumn("_yhat", yhat)
-        .withColumn("_half", half)
         .withColumn("trend", F.when(ok, trend_s * c("y_scale")))
         .withColumn("forecast_value", F.when(ok, F.col("_yhat")))
-        .withColumn("forecast_lower", F.when(ok, F.col("_yhat") - F.col("_half")))
-        .withColumn("forecast_upper", F.when(ok, F.col("_yhat") + F.col("_half")))
+        .withColumn("forecast_lower", F.when(ok, F.col("_yhat") - down))
+        .withColumn("forecast_upper", F.when(ok, F.col("_yhat") + up))
         .withColumn("status", c("status"))
     )
     passthrough = [c for c in days.columns if c not in keys and c != "ds"]

@@ -226,6 +226,8 @@ class FitResult:
     season_values: list | None = None
     holiday_names: list | None = None
     holiday_effects: list | None = None
+    band_lower: float | None = None
+    band_upper: float | None = None
     iterations: int = 0
 
 
@@ -321,6 +323,7 @@ def fit_series(
         lengths.append(length)
     kappa = u[col : col + len(names)]
     delta_scale = float(np.mean(np.abs(delta))) if len(delta) else 0.0
+    band_lower, band_upper = noise_band(ys - A @ u - B @ delta, math.sqrt(sigma2), spec.interval_width)
     return FitResult(
         status="ok",
         n_obs=n,
@@ -338,10 +341,32 @@ def fit_series(
         season_values=values,
         holiday_names=names,
         holiday_effects=kappa.tolist(),
+        band_lower=band_lower,
+        band_upper=band_upper,
         iterations=it,
     )
 
 
+MIN_BAND_OBS = 20
+
+
+def noise_band(resid: np.ndarray, sigma: float, width: float) -> tuple[float, float]:
+    """Offsets (lower <= 0 <= upper) of the central ``width`` interval of the noise.
+
+    Sales residuals are heavy-tailed: a few refunds or huge orders inflate the
+    Gaussian noise level, so a normal band is too wide for ordinary days. The
+    band therefore uses the empirical quantiles of the in-sample residuals;
+    below ``MIN_BAND_OBS`` observations it falls back to the normal band.
+    """
+    if len(resid) < MIN_BAND_OBS:
+        from statistics import NormalDist
+
+        z = NormalDist().inv_cdf(0.5 + width / 2)
+        return -z * sigma, z * sigma
+    lo, hi = np.quantile(resid, [(1 - width) / 2, (1 + width) / 2])
+    return float(min(lo, 0.0)), float(max(hi, 0.0))
+
+
 def predict_scaled(fit: FitResult, day: np.ndarray, holidays: list[list[str] | None]) -> np.ndarray:
     """Point forecast in original units for whole days (used by tests)."""
     t = (day - fit.first_day) / (fit.last_day - fit.first_day)

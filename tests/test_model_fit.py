@@ -63,9 +63,11 @@ def test_noise_band_covers_about_eighty_percent():
     rng = np.random.default_rng(5)
     y = seasons() + rng.normal(0, 20, N)
     fit = mf.fit_series(DAYS, y, NO_HOLIDAYS, STANDARD)
-    half = 1.2816 * fit.sigma * fit.y_scale
-    inside = np.abs(predict(fit, DAYS) - y) <= half
-    assert 0.72 < inside.mean() < 0.9
+    resid = y - predict(fit, DAYS)
+    inside = (fit.band_lower * fit.y_scale <= resid) & (resid <= fit.band_upper * fit.y_scale)
+    assert 0.78 < inside.mean() < 0.83
+    # The normal band of the same fit is close for Gaussian noise.
+    assert abs(fit.band_upper - 1.2816 * fit.sigma) < 0.25 * 1.2816 * fit.sigma
 
 
 def test_gaps_are_fine():
