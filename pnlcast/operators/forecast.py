@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 
 from pnlcast.config import DECLARED, ForecastSpec
 from pnlcast.operators.joins import size_checked_broadcast
-from pnlcast.operators.model_fit import changepoint_positions, fit_series
+from pnlcast.operators.model_fit import fit_series
+from pnlcast.session import materialize
 
 MODEL_FIELDS = [
     T.StructField("status", T.StringType()),
@@ -308,7 +309,9 @@ def forecast(
     forecast_upper, trend, y`` with ``y`` NULL in the horizon.
     """
     horizon = spec.horizon_days if horizon is None else horizon
-    obs = series.filter(F.col("y").isNotNull()).select(*keys, "ds", "y")
+    # The daily series feeds the fit, the horizon and the scored rows; it is
+    # small (a row per series and day), so it is computed once and kept.
+    obs = materialize(series.filter(F.col("y").isNotNull()).select(*keys, "ds", "y"))
     models = fit_models(obs, keys, calendar, spec) if models is None else models
     fut = future_days(series_stats(obs, keys), keys, horizon).withColumn("y", F.lit(None).cast("double"))
     days = obs.unionByName(fut)

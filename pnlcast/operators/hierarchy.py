@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlcast.session import checkpoint_dir
+from pnlcast.session import checkpoint_dir, materialize
 
 
 def parent_links(contact: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _resolve(state: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame
     rounds = 0
     unresolved = state.filter(~F.col("done")).count()
     while unresolved and (max_rounds is None or rounds < max_rounds):
-        state = _jump(state, state).checkpoint(eager=True)
+        state = materialize(_jump(state, state))
         rounds += 1
         left = state.filter(~F.col("done")).count()
         if max_rounds is None and left == unresolved:
@@ -90,14 +90,14 @@ def contact_roots(contact: DataFrame) -> DataFrame:
     )
 
     # Contacts whose path never reaches a root lead into a cycle.
-    cyc = state.filter(~F.col("done")).checkpoint(eager=True)
+    cyc = materialize(state.filter(~F.col("done")))
     n = cyc.count()
     if n == 0:
         return resolved
     # Keep doubling inside the cycle-bound part until a jump spans all of it:
     # every jump target is then on a cycle and every window covers a whole cycle.
     while (1 << rounds) < n:
-        cyc = _jump(cyc, cyc).checkpoint(eager=True)
+        cyc = materialize(_jump(cyc, cyc))
         rounds += 1
     on_cycle = cyc.select(F.col("anc").alias("cid")).distinct()
     cycle_root = cyc.join(on_cycle, cyc.id == on_cycle.cid, "left_semi").select(

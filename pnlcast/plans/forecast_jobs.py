@@ -17,7 +17,7 @@ from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
 from pnlcast.plans import table_jobs
-from pnlcast.session import checkpoint_dir, run_folder
+from pnlcast.session import materialize, run_folder
 from pnlcast.sources.export import export_csv
 from pnlcast.sources.tables import read_table
 
@@ -47,8 +47,7 @@ def _truck_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _kept_models(models: DataFrame) -> DataFrame:
-    checkpoint_dir(models.sparkSession)
-    return models.checkpoint(eager=True)
+    return materialize(models)
 
 
 # -- features ---------------------------------------------------------------
@@ -106,6 +105,14 @@ def forecast_all_slices(spark: SparkSession, source_dir: str, spec: ForecastSpec
     return fc.forecast(slice_series(spark, source_dir), SLICE, _calendar(spark, source_dir), spec)
 
 
+SEGMENT = ["province", "service_type", "customer_type", "project"]
+
+
+def forecast_segments(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+    """Daily sales forecast of every (province, service type, customer type, project) segment."""
+    return fc.forecast(slice_series(spark, source_dir, keys=SEGMENT), SEGMENT, _calendar(spark, source_dir), spec)
+
+
 def forecast_stoppoint_by_province(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
     """Daily stop-count forecast per province, 365 days ahead."""
     s = slice_series(spark, source_dir, "stoppoint", ["province"])

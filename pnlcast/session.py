@@ -69,3 +69,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder for one run's stored tables and outputs, under the shared folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/pnlcast-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The frame is persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint files.
+    """
+    checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
