@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pnlcast.config import REPORT_START, ReportPeriod
 from pnlcast.operators import analytics, audit, mart, series
 from pnlcast.operators.hierarchy import account_chains, contact_roots
+from pnlcast.session import run_folder
 from pnlcast.sources.tables import read_table
 
 PERIOD = ReportPeriod()
@@ -86,9 +87,18 @@ def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows failing a check, with their reasons (clean rows: :func:`fact_validation_clean`)."""
+    """Check every fact: write passing rows to a clean table and failing rows,
+    with their reasons, to a quarantine table; returns the quarantine read back.
+
+    The checks run once: the checked facts are written, then split.
+    """
+    root = run_folder(spark, "fact_validation")
     checked = audit.fact_checks(read_table(spark, source_dir, "pnl_fact"), read_table(spark, source_dir, "contact"), PERIOD)
-    return audit.split_valid_facts(checked)[1]
+    checked.write.parquet(f"{root}/checked")
+    clean, quarantined = audit.split_valid_facts(spark.read.parquet(f"{root}/checked"))
+    clean.write.parquet(f"{root}/clean")
+    quarantined.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def fact_validation_clean(spark: SparkSession, source_dir: str) -> DataFrame:

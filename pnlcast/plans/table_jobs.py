@@ -63,12 +63,21 @@ def _mart_sources(spark: SparkSession, source_dir: str):
 
 
 def stored_mart_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The legacy stored mart with typed days; unreadable rows are left out
-    (see :func:`stored_mart_quarantine`)."""
-    kept, _ = maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))
+    """The legacy stored mart with typed days, read with a declared schema.
+
+    Rows whose day text is unreadable are written, unchanged, to a quarantine
+    table in the run folder and left out of the result.
+    """
+    kept, bad = maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))
+    bad.write.parquet(f"{run_folder(spark, 'stored_mart_read')}/quarantine")
     return kept
 
 
+def legacy_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The legacy stored mart with typed days, without writing a quarantine."""
+    return maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))[0]
+
+
 def stored_mart_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Legacy stored mart rows whose day text is unreadable, unchanged."""
     _, bad = maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))
@@ -77,7 +86,7 @@ def stored_mart_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_load_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day an incremental refresh of the legacy stored mart must load."""
-    return mart.next_load_date(stored_mart_read(spark, source_dir), FIRST_LOAD_DATE)
+    return mart.next_load_date(legacy_mart(spark, source_dir), FIRST_LOAD_DATE)
 
 
 def mart_full_refresh(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
@@ -207,12 +216,12 @@ def stored_tables_create_drop(spark: SparkSession, source_dir: str) -> DataFrame
 
 def mart_snapshot_double_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored groups loaded more than once."""
-    return audit.double_loads(stored_mart_read(spark, source_dir))
+    return audit.double_loads(legacy_mart(spark, source_dir))
 
 
 def mart_snapshot_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored versus rebuilt daily totals over the stored period."""
     rebuilt = mart.pnl_mart(*_mart_sources(spark, source_dir), period=PERIOD)
     return audit.snapshot_reconcile(
-        stored_mart_read(spark, source_dir), rebuilt, dt.date(2023, 1, 1), dt.date(2025, 9, 30)
+        legacy_mart(spark, source_dir), rebuilt, dt.date(2023, 1, 1), dt.date(2025, 9, 30)
     )
