@@ -61,11 +61,17 @@ def logged(log: OperationLog | None, action: str, when: dt.datetime):
 
 
 def import_stored_mart(store: StoredTable, snapshot: DataFrame, quarantine_path: str | None = None) -> None:
-    """Move a legacy mart table into ``store``; unreadable rows go to ``quarantine_path``."""
+    """Move a legacy mart table into ``store``; unreadable rows go to ``quarantine_path``.
+
+    Rows are grouped into one batch per load day (UTC day of ``created_at``),
+    as the loads that wrote them, so later deletes by load day touch only
+    those batches.
+    """
     kept, quarantined = parse_stored_mart(snapshot)
     if quarantine_path:
         quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    store.replace_all(kept, "import")
+    load_day = F.coalesce(F.date_format(utc_date(F.col("created_at")), "yyyyMMdd"), F.lit("unknown"))
+    store.replace_all(kept.withColumn("batch", F.concat(F.lit("import-"), load_day)))
 
 
 def next_load_day(stored: DataFrame, first_load: dt.date = FIRST_LOAD_DATE) -> dt.date:
@@ -161,18 +167,23 @@ def late_day_merge(
     """Recompute every stored day that received facts after it was loaded.
 
     All stored rows of such a day are replaced by the mart rows rebuilt from
-    all of its facts; the switch is one commit. Returns the replacement rows.
+    all of its facts. Only the batches holding rows of those days are
+    rewritten, and the switch is one commit. Returns the replacement rows.
     """
     batch = batch_id(period.load_time, "merge")
     with logged(log, "merge", period.load_time):
         stored = store.read()
         # One row per stored day at most: bounded by the calendar, not the data.
-        days = size_checked_broadcast(late_days(stored, pnl_fact))
+        days = size_checked_broadcast(late_days(stored, pnl_fact).withColumn("_late", F.lit(True)))
         facts = pnl_fact.join(days, "complete_date", "left_semi")
         rebuilt = stamp(mart.pnl_mart(facts, key_account, contact, bd_account, period, rules=rules), period.load_time)
-        kept = stored.join(days, "complete_date", "left_anti")
-        store.replace_all(kept.unionByName(rebuilt), batch)
-    return store.read().filter(F.col("created_at") == F.lit(period.load_time).cast("timestamp"))
+
+        def flag(rows: DataFrame) -> DataFrame:
+            marked = rows.join(days, "complete_date", "left")
+            return marked.withColumn("_drop", F.coalesce(F.col("_late"), F.lit(False))).drop("_late")
+
+        store.replace_rows(flag, rebuilt, batch)
+    return store.read(with_batch=True).filter(F.col("batch") == batch).drop("batch")
 
 
 def delete_by_load_day(
@@ -180,13 +191,13 @@ def delete_by_load_day(
 ) -> DataFrame:
     """Remove every row whose load time falls on ``day`` (UTC); NULL load times stay.
 
+    Only the batches that held such rows are rewritten, in one commit.
     Returns the remaining rows.
     """
     batch = batch_id(when, "delete")
     with logged(log, "delete", when):
-        stored = store.read()
         doomed = F.coalesce(utc_date(F.col("created_at")) == lit_date(day), F.lit(False))
-        store.replace_all(stored.filter(~doomed), batch)
+        store.replace_rows(lambda rows: rows.withColumn("_drop", doomed), None, batch)
     return store.read()
 
 

@@ -2,31 +2,43 @@
 
 Layout of a table folder::
 
-    <table>/gen=<g>/batch=<b>/part-*.parquet    committed data
+    <table>/gen=<g>/batch=<b>/part-*.parquet    committed batches
+    <table>/gen=<g>/_BASE                       generation that replaced the whole table
+    <table>/gen=<g>/batch=<b>/_TOMBSTONE        batch emptied by a delete
     <table>/_staging/<run>/...                  writes in progress (hidden)
 
-Readers see every batch of the highest generation. A batch is written by
-Spark into a hidden staging folder and published with one directory rename,
-so a reader never sees part of a batch, and a writer stopped mid-write leaves
-only hidden staging files. Appending adds a batch to the current generation;
-replacing the whole table (full refresh, merges, deletes) stages a complete
-new generation and publishes it with one rename, so the previous generation
-stays readable and unchanged until the switch.
-
-Older generations and abandoned staging folders are left in place for
-rollback and audit; removing them is a retention task for the table owner.
-The design assumes one writer per table at a time.
+The table holds the batches of the newest base generation and of every
+generation after it; where a batch appears in several, its newest copy wins,
+and a tombstone removes it. Generations never change once published.
+
+* Appending writes a batch into a hidden staging folder and publishes it with
+  one directory rename into the current generation.
+* Replacing the whole table (a full refresh) stages a complete new base
+  generation and publishes it with one rename; the previous generation stays
+  readable and unchanged until the switch.
+* Replacing rows (deletes, late-day merges) rewrites only the batches that
+  hold affected rows, plus any new batch, as a new generation published with
+  one rename.
+
+A reader never sees part of a commit, and a writer stopped mid-write leaves
+only hidden staging files. Superseded copies stay on disk for rollback and
+audit; removing them is a retention task for the table owner. The design
+assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BASE_MARK = "_BASE"
+TOMBSTONE = "_TOMBSTONE"
+
 
 class _FileSystem:
     """The Hadoop file system of a path, through the session's JVM."""
@@ -43,14 +55,17 @@ class _FileSystem:
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
+    def touch(self, path: str) -> None:
+        self.fs.create(self._Path(path), False).close()
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self.fs.rename(self._Path(src), self._Path(dst)))
 
-    def child_names(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[tuple[str, bool]]:
         p = self._Path(path)
         if not self.fs.exists(p):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory()]
+        return [(s.getPath().getName(), bool(s.isDirectory())) for s in self.fs.listStatus(p)]
 
 
 def batch_id(load_time: dt.datetime, action: str) -> str:
@@ -79,46 +94,65 @@ class StoredTable:
         return True
 
     def generations(self) -> list[int]:
-        names = self._fs.child_names(self.path)
+        names = [n for n, is_dir in self._fs.children(self.path) if is_dir]
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("gen="))
 
     def current_generation(self) -> int | None:
         gens = self.generations()
         return gens[-1] if gens else None
 
-    def batches(self, gen: int | None = None) -> list[str]:
-        gen = self.current_generation() if gen is None else gen
-        if gen is None:
-            return []
-        names = self._fs.child_names(f"{self.path}/gen={gen}")
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
+    def live_batches(self) -> dict[str, str | None]:
+        """Batch name -> folder of its newest copy (None for a deleted batch)."""
+        gens = self.generations()
+        base = 0
+        for g in gens:
+            if any(n == BASE_MARK for n, _ in self._fs.children(f"{self.path}/gen={g}")):
+                base = g
+        live: dict[str, str | None] = {}
+        for g in (g for g in gens if g >= base):
+            for name, is_dir in self._fs.children(f"{self.path}/gen={g}"):
+                if not (is_dir and name.startswith("batch=")):
+                    continue
+                folder = f"{self.path}/gen={g}/{name}"
+                dead = any(n == TOMBSTONE for n, _ in self._fs.children(folder))
+                live[name.split("=", 1)[1]] = None if dead else folder
+        return live
+
+    def batches(self) -> list[str]:
+        return sorted(b for b, folder in self.live_batches().items() if folder)
 
     def has_batch(self, batch: str) -> bool:
-        return batch in self.batches()
+        """True once ``batch`` has been committed (even if later deleted)."""
+        return batch in self.live_batches()
 
     # -- reads ----------------------------------------------------------
-    def read(self, with_batch: bool = False) -> DataFrame:
-        """Rows of the current generation with the declared schema."""
-        gen = self.current_generation()
-        full = T.StructType(
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(
             list(self.schema.fields)
             + [T.StructField("gen", T.IntegerType()), T.StructField("batch", T.StringType())]
         )
-        if gen is None:
-            df = self.spark.createDataFrame([], full)
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """The table's rows with the declared schema."""
+        folders = [f for f in self.live_batches().values() if f]
+        full = self._full_schema()
+        if folders:
+            df = self.spark.read.schema(full).option("basePath", self.path).parquet(*folders)
         else:
-            df = self.spark.read.schema(full).parquet(self.path).filter(F.col("gen") == gen)
+            df = self.spark.createDataFrame([], full)
         cols = [f.name for f in self.schema.fields] + (["batch"] if with_batch else [])
         return df.select(*cols)
 
     # -- writes ---------------------------------------------------------
-    def _stage(self, df: DataFrame, sub: str) -> str:
-        stage_root = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        target = f"{stage_root}/{sub}"
-        df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(target)
-        return stage_root
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields] + [F.col("batch")])
+
+    def _new_stage(self) -> str:
+        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+
+    def _publish(self, staged_gen: str, gen: int) -> None:
+        if not self._fs.rename(staged_gen, f"{self.path}/gen={gen}"):
+            raise RuntimeError(f"could not publish generation {gen} of {self.path}")
 
     def append_batch(self, df: DataFrame, batch: str) -> bool:
         """Publish ``df`` as one batch of the current generation.
@@ -127,26 +161,75 @@ class StoredTable:
         committed: rerunning a finished batch is a no-op.
         """
         self.create_if_absent()
+        if self.has_batch(batch):
+            return False
         gen = self.current_generation()
         if gen is None:
             gen = 0
-        if self.has_batch(batch):
-            return False
-        stage_root = self._stage(df, f"batch={batch}")
-        self._fs.mkdirs(f"{self.path}/gen={gen}")
-        if self.has_batch(batch):
-            return False
-        if not self._fs.rename(f"{stage_root}/batch={batch}", f"{self.path}/gen={gen}/batch={batch}"):
+            self._fs.mkdirs(f"{self.path}/gen=0")
+            self._fs.touch(f"{self.path}/gen=0/{BASE_MARK}")
+        stage = self._new_stage()
+        self._typed(df.withColumn("batch", F.lit(batch))).drop("batch").write.mode("errorifexists").parquet(
+            f"{stage}/batch={batch}"
+        )
+        if not self._fs.rename(f"{stage}/batch={batch}", f"{self.path}/gen={gen}/batch={batch}"):
             raise RuntimeError(f"could not publish batch {batch} of {self.path}")
         return True
 
-    def replace_all(self, df: DataFrame, batch: str) -> int:
-        """Stage ``df`` as a whole new generation and switch readers to it."""
+    def replace_all(self, df: DataFrame, batch: str | None = None) -> int:
+        """Stage ``df`` as a whole new base generation and switch readers to it.
+
+        Rows go to batch ``batch``, or to the batches named in ``df``'s own
+        ``batch`` column when ``batch`` is None.
+        """
         self.create_if_absent()
-        gen = (self.current_generation() or 0) + 1 if self.generations() else 0
-        stage_root = self._stage(df, f"gen={gen}/batch={batch}")
-        if not self._fs.rename(f"{stage_root}/gen={gen}", f"{self.path}/gen={gen}"):
-            raise RuntimeError(f"could not publish generation {gen} of {self.path}")
+        gens = self.generations()
+        gen = gens[-1] + 1 if gens else 0
+        staged = f"{self._new_stage()}/gen={gen}"
+        rows = df if batch is None else df.withColumn("batch", F.lit(batch))
+        self._typed(rows).write.mode("errorifexists").partitionBy("batch").parquet(staged)
+        self._fs.mkdirs(staged)
+        self._fs.touch(f"{staged}/{BASE_MARK}")
+        self._publish(staged, gen)
+        return gen
+
+    def replace_rows(
+        self,
+        flag: Callable[[DataFrame], DataFrame],
+        new_rows: DataFrame | None,
+        batch: str,
+    ) -> int | None:
+        """Remove the rows ``flag`` marks and add ``new_rows`` as batch ``batch``, in one commit.
+
+        ``flag`` takes the table's rows (with their ``batch``) and returns them
+        with a boolean ``_drop`` column. Only the batches holding marked rows
+        are rewritten; a batch left empty gets a tombstone. Returns the new
+        generation, or None when nothing changes.
+        """
+        self.create_if_absent()
+        stored = flag(self.read(with_batch=True))
+        affected = [r[0] for r in stored.filter(F.col("_drop")).select("batch").distinct().collect()]
+        parts = []
+        if affected:
+            parts.append(stored.filter(F.col("batch").isin(affected) & ~F.col("_drop")).drop("_drop"))
+        if new_rows is not None:
+            parts.append(new_rows.withColumn("batch", F.lit(batch)))
+        if not affected and new_rows is None:
+            return None
+        gens = self.generations()
+        gen = gens[-1] + 1 if gens else 0
+        staged = f"{self._new_stage()}/gen={gen}"
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        self._typed(rows).write.mode("errorifexists").partitionBy("batch").parquet(staged)
+        self._fs.mkdirs(staged)
+        written = {n.split("=", 1)[1] for n, is_dir in self._fs.children(staged) if is_dir and n.startswith("batch=")}
+        for b in affected:
+            if b not in written:
+                self._fs.mkdirs(f"{staged}/batch={b}")
+                self._fs.touch(f"{staged}/batch={b}/{TOMBSTONE}")
+        self._publish(staged, gen)
         return gen
 
 

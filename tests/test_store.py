@@ -72,6 +72,27 @@ def test_refresh_logs_and_is_idempotent(spark, scratch):
     assert full.filter(F.col("created_at") != F.lit(ReportPeriod().load_time)).count() == 0
 
 
+def test_replace_rows_rewrites_only_affected_batches(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/mart", schemas.MART)
+    t.append_batch(rows(spark, 3, dt.date(2024, 1, 1)), "a")
+    t.append_batch(rows(spark, 2, dt.date(2024, 1, 2)), "b")
+    t.append_batch(rows(spark, 4, dt.date(2024, 1, 3)), "c")
+    before = t.live_batches()
+    gen = t.replace_rows(
+        lambda df: df.withColumn("_drop", F.col("complete_date") == F.lit(dt.date(2024, 1, 2))),
+        rows(spark, 1, dt.date(2024, 1, 2)),
+        "merge",
+    )
+    after = t.live_batches()
+    assert after["a"] == before["a"] and after["c"] == before["c"]
+    assert after["b"] is None and after["merge"].endswith(f"gen={gen}/batch=merge")
+    assert t.read().count() == 8
+    assert t.has_batch("b") and "b" not in t.batches()
+    # A later full replace hides every earlier batch.
+    t.replace_all(rows(spark, 2), "full")
+    assert t.batches() == ["full"] and t.read().count() == 2
+
+
 def test_delete_by_load_day_keeps_others(spark, scratch):
     src = data_dir("odd")
     ws = table_jobs.open_workspace(spark, scratch)
