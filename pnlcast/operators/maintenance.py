@@ -63,15 +63,15 @@ def logged(log: OperationLog | None, action: str, when: dt.datetime):
 def import_stored_mart(store: StoredTable, snapshot: DataFrame, quarantine_path: str | None = None) -> None:
     """Move a legacy mart table into ``store``; unreadable rows go to ``quarantine_path``.
 
-    Rows are grouped into one batch per load day (UTC day of ``created_at``),
-    as the loads that wrote them, so later deletes by load day touch only
-    those batches.
+    Rows are grouped into one batch per load month (UTC month of
+    ``created_at``), so a later delete by load day rewrites only that month's
+    batch.
     """
     kept, quarantined = parse_stored_mart(snapshot)
     if quarantine_path:
         quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    load_day = F.coalesce(F.date_format(utc_date(F.col("created_at")), "yyyyMMdd"), F.lit("unknown"))
-    store.replace_all(kept.withColumn("batch", F.concat(F.lit("import-"), load_day)))
+    load_month = F.coalesce(F.date_format(utc_date(F.col("created_at")), "yyyyMM"), F.lit("unknown"))
+    store.replace_all(kept.withColumn("batch", F.concat(F.lit("import-"), load_month)))
 
 
 def next_load_day(stored: DataFrame, first_load: dt.date = FIRST_LOAD_DATE) -> dt.date:

@@ -61,6 +61,11 @@ class _FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self.fs.rename(self._Path(src), self._Path(dst)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern, in one listing call."""
+        found = self.fs.globStatus(self._Path(pattern))
+        return [] if found is None else [str(st.getPath().toUri().getPath()) for st in found]
+
     def children(self, path: str) -> list[tuple[str, bool]]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -102,22 +107,29 @@ class StoredTable:
         return gens[-1] if gens else None
 
     def live_batches(self) -> dict[str, str | None]:
-        """Batch name -> folder of its newest copy (None for a deleted batch)."""
-        gens = self.generations()
-        base = 0
-        for g in gens:
-            if any(n == BASE_MARK for n, _ in self._fs.children(f"{self.path}/gen={g}")):
-                base = g
+        """Batch name -> folder of its newest copy (None for a deleted batch).
+
+        Three glob listings find every batch folder, base marker and
+        tombstone, whatever the number of batches.
+        """
+        def gen_of(path: str) -> int:
+            return int(path.split("/gen=", 1)[1].split("/", 1)[0])
+
+        bases = [gen_of(p) for p in self._fs.glob(f"{self.path}/gen=*/{BASE_MARK}")]
+        base = max(bases) if bases else 0
+        dead = {p.rsplit("/", 1)[0] for p in self._fs.glob(f"{self.path}/gen=*/batch=*/{TOMBSTONE}")}
+        copies = sorted(
+            (gen_of(p), p) for p in self._fs.glob(f"{self.path}/gen=*/batch=*") if gen_of(p) >= base
+        )
         live: dict[str, str | None] = {}
-        for g in (g for g in gens if g >= base):
-            for name, is_dir in self._fs.children(f"{self.path}/gen={g}"):
-                if not (is_dir and name.startswith("batch=")):
-                    continue
-                folder = f"{self.path}/gen={g}/{name}"
-                dead = any(n == TOMBSTONE for n, _ in self._fs.children(folder))
-                live[name.split("=", 1)[1]] = None if dead else folder
+        for _, folder in copies:
+            live[folder.rsplit("batch=", 1)[1]] = None if folder in dead else self._qualify(folder)
         return live
 
+    def _qualify(self, folder: str) -> str:
+        """Keep the table path's scheme and authority on a listed folder path."""
+        return self.path + folder[folder.index("/gen="):]
+
     def batches(self) -> list[str]:
         return sorted(b for b, folder in self.live_batches().items() if folder)
 
