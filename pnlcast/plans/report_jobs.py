@@ -101,11 +101,6 @@ def fact_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def fact_validation_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    checked = audit.fact_checks(read_table(spark, source_dir, "pnl_fact"), read_table(spark, source_dir, "contact"), PERIOD)
-    return audit.split_valid_facts(checked)[0]
-
-
 def fact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.fact_duplicate_rows(read_table(spark, source_dir, "pnl_fact"))
 

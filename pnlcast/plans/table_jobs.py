@@ -78,12 +78,6 @@ def legacy_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))[0]
 
 
-def stored_mart_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Legacy stored mart rows whose day text is unreadable, unchanged."""
-    _, bad = maintenance.parse_stored_mart(read_table(spark, source_dir, "mart_snapshot"))
-    return bad
-
-
 def next_load_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """First day an incremental refresh of the legacy stored mart must load."""
     return mart.next_load_date(legacy_mart(spark, source_dir), FIRST_LOAD_DATE)

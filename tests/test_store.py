@@ -118,3 +118,16 @@ def test_operation_log_ids(spark, scratch):
     assert log.append("append", "success", T) == 1
     assert log.append("delete", "failed", T) == 2
     assert [r.id for r in log.read().orderBy("id").collect()] == [1, 2]
+
+
+def test_catalog_create_and_drop_keep_files(spark, scratch):
+    table_jobs.create_stored_tables(spark, scratch)
+    names = {t.name for t in spark.catalog.listTables()}
+    assert {"fct_fa_pnl_mini", "oc_revenue", "database_operation"} <= names
+    table_jobs.drop_stored_table(spark, "oc_revenue")
+    assert "oc_revenue" not in {t.name for t in spark.catalog.listTables()}
+    assert StoredTable(spark, f"{scratch}/oc_revenue", schemas.OC_REVENUE).exists()
+    with pytest.raises(ValueError):
+        table_jobs.drop_stored_table(spark, "database_operation")
+    for name in ("fct_fa_pnl_mini", "database_operation"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
