@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pnlcast.config import BUSINESS_TZ, MartRules, ReportPeriod
 from pnlcast.functions.dates import in_window, lit_date, local_date
 from pnlcast.operators import mart
+from pnlcast.operators.joins import salted_left_join
 from pnlcast.schemas import MART_KEYS, MEASURES
 
 FACT_COLUMNS = [
@@ -101,10 +102,11 @@ def fact_checks(
 ) -> DataFrame:
     """Every fact with ``reasons``: the failing check codes in ascending order.
 
-    The customer check joins each fact to the set of known contact ids.
+    The customer check joins each fact to the set of known contact ids,
+    splitting customers that hold a large share of the facts.
     """
     known = contact.select(F.col("id").alias("known_id")).distinct()
-    flagged = pnl_fact.join(known, pnl_fact.user_id == known.known_id, "left")
+    flagged = salted_left_join(pnl_fact, known, "user_id", "known_id")
     d = F.col("complete_date")
     checks = [
         F.when(d.isNull(), F.lit("NO_DATE")),

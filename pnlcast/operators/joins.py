@@ -18,3 +18,43 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys holding at least ``share`` of ``df``'s rows (at most ``1/share`` keys).
+
+    One aggregation with map-side partial counts; only the few hot keys reach
+    the driver.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") >= F.lit(share) * total).select(key).collect()]
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    share: float = 0.01,
+    buckets: int = 32,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, with hot keys split.
+
+    Rows of a key holding at least ``share`` of ``left`` are spread over
+    ``buckets`` salts by a hash of the row itself (deterministic, so a
+    recomputed task gets the same salt); the right-side rows of those keys
+    are copied once per salt. Other keys join unchanged. The result equals
+    the plain left join.
+    """
+    hot = hot_keys(left, left_key, share)
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], "left")
+    is_hot_left = F.col(left_key).isin(hot)
+    salt = F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(F.lit(0))
+    l = left.withColumn("_salt", salt)
+    salts = F.when(
+        F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))
+    ).otherwise(F.array(F.lit(0)))
+    r = right.withColumn("_rsalt", F.explode(salts))
+    return l.join(r, (l[left_key] == r[right_key]) & (l["_salt"] == r["_rsalt"]), "left").drop("_salt", "_rsalt")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pnlcast.config import MartRules, ReportPeriod
 from pnlcast.functions.dates import GRAINS, date_bucket, in_window
-from pnlcast.operators.joins import size_checked_broadcast
+from pnlcast.operators.joins import salted_left_join, size_checked_broadcast
 from pnlcast.schemas import MEASURES
 
 RULES = MartRules()
@@ -92,13 +92,20 @@ def attach_dimensions(
     contact: DataFrame,
     bd_account: DataFrame,
     rules: MartRules = RULES,
+    split_hot_customers: bool = False,
 ) -> DataFrame:
     """Left-join facts to contact accounts and contract envelopes.
 
-    Adds ``ka_team``, ``acct_id`` and ``bd_name``; keeps every match.
+    Adds ``ka_team``, ``acct_id`` and ``bd_name``; keeps every match. With
+    ``split_hot_customers`` the customer join spreads customers holding a
+    large share of the rows over several tasks (for row-level facts; the
+    pre-aggregated path has already collapsed them).
     """
     accounts = contact_accounts(contact, bd_account)
-    joined = facts.join(accounts, facts.user_id == accounts.c_id, "left")
+    if split_hot_customers:
+        joined = salted_left_join(facts, accounts, "user_id", "c_id")
+    else:
+        joined = facts.join(accounts, facts.user_id == accounts.c_id, "left")
     env = _envelope_side(key_account, rules)
     ep = effective_partner(joined.partner, joined.stop_partner, rules)
     joined = joined.join(
@@ -164,12 +171,18 @@ def fact_enriched(
     bd_account: DataFrame,
     period: ReportPeriod = ReportPeriod(),
     rules: MartRules = RULES,
+    split_hot_customers: bool = True,
 ) -> DataFrame:
-    """Each in-window fact with its contract team and four labels, one row per match."""
+    """Each in-window fact with its contract team and four labels, one row per match.
+
+    Customers holding a large share of the facts are split over several join
+    tasks; a stream passes ``split_hot_customers=False`` (finding hot keys
+    needs a pass over static data).
+    """
     facts = window_facts(pnl_fact, period).select(
         "order_id", *LABEL_INPUTS, *MEASURES
     )
-    joined = attach_dimensions(facts, key_account, contact, bd_account, rules)
+    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers)
     labels = label_columns(rules)
     return joined.select(
         "order_id",

@@ -25,3 +25,18 @@ def test_row_number_total_order(spark):
     got = top_k_per_group(df, ["g"], order, 5)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 5")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_salted_left_join_equals_plain_join(spark):
+    from pnlcast.operators.joins import salted_left_join
+
+    # One hot key holding most rows, repeated right-side keys, NULL keys and
+    # keys with no match.
+    left = spark.createDataFrame(
+        [("hot" if i % 3 else f"k{i % 7}", i) for i in range(900)] + [(None, -1), ("nomatch", -2)],
+        "uid STRING, v INT",
+    )
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), ("k2", None)], "rid STRING, name STRING")
+    got = salted_left_join(left, right, "uid", "rid", share=0.05, buckets=8)
+    want = left.join(right, left.uid == right.rid, "left")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
