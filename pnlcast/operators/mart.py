@@ -93,15 +93,18 @@ def attach_dimensions(
     bd_account: DataFrame,
     rules: MartRules = RULES,
     split_hot_customers: bool = False,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join facts to contact accounts and contract envelopes.
 
     Adds ``ka_team``, ``acct_id`` and ``bd_name``; keeps every match. With
     ``split_hot_customers`` the customer join spreads customers holding a
     large share of the rows over several tasks (for row-level facts; the
-    pre-aggregated path has already collapsed them).
+    pre-aggregated path has already collapsed them). ``accounts`` is a
+    prepared :func:`contact_accounts` frame, built here when not given.
     """
-    accounts = contact_accounts(contact, bd_account)
+    if accounts is None:
+        accounts = contact_accounts(contact, bd_account)
     if split_hot_customers:
         joined = salted_left_join(facts, accounts, "user_id", "c_id")
     else:
@@ -172,6 +175,7 @@ def fact_enriched(
     period: ReportPeriod = ReportPeriod(),
     rules: MartRules = RULES,
     split_hot_customers: bool = True,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Each in-window fact with its contract team and four labels, one row per match.
 
@@ -182,7 +186,7 @@ def fact_enriched(
     facts = window_facts(pnl_fact, period).select(
         "order_id", *LABEL_INPUTS, *MEASURES
     )
-    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers)
+    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers, accounts)
     labels = label_columns(rules)
     return joined.select(
         "order_id",
