@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import Row
 
 from pnlcast.operators.hierarchy import contact_roots
 from pnlcast.schemas import CONTACT
