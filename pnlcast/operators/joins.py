@@ -23,12 +23,13 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Keys holding at least ``share`` of ``df``'s rows (at most ``1/share`` keys).
 
-    One aggregation with map-side partial counts; only the few hot keys reach
-    the driver.
+    One aggregation with map-side partial counts (the total is summed from
+    the per-key counts); only the few hot keys reach the driver.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.filter(F.col("_n") >= F.lit(share) * total).select(key).collect()]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") >= F.lit(share) * total))
+    return [r[0] for r in hot.select(key).collect()]
 
 
 def salted_left_join(
