@@ -97,3 +97,23 @@ def test_seasonality_features(spark):
     t = (dt.date(2024, 3, 1) - dt.date(1970, 1, 1)).days
     want = [f(2 * np.pi * n * t / 365) for n in range(1, 101) for f in (np.sin, np.cos)]
     assert len(row.yearly) == 200 and np.max(np.abs(np.array(row.yearly) - want)) < 1e-9
+
+
+def test_monthly_report_is_pure_and_repeatable(spark, many, calendar):
+    from pnlcast.operators import report
+
+    daily = fc.forecast(many.filter(F.col("k") == "s4").drop("k"), [], calendar, STANDARD, horizon=40)
+    daily = daily.drop("status").cache()
+    first = sorted(map(tuple, report.monthly_report(daily, START).collect()))
+    second = sorted(map(tuple, report.monthly_report(daily, START).collect()))
+    assert first == second
+    total_y = sum(r[1] for r in first if r[1] is not None)
+    assert total_y == pytest.approx(daily.agg(F.sum("y")).first()[0])
+
+
+def test_command_line_lists_jobs(capsys):
+    from pnlcast.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = set(capsys.readouterr().out.split())
+    assert {"pnl_mart", "forecast_all_slices", "mart_incremental_refresh", "hot_customer_share"} <= listed

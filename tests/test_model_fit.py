@@ -154,3 +154,23 @@ def test_active_set_lasso_is_optimal(seed):
     assert np.all(np.abs(grad[~on]) <= lam + 1e-7)
     obj = lambda z: 0.5 * z @ G @ z - g @ z + lam * np.abs(z).sum()
     assert obj(x) <= obj(mf.lasso_cd(G, g, lam, np.zeros(25), tol=1e-12, max_sweeps=200)) + 1e-9
+
+
+@pytest.mark.parametrize("preset", [DECLARED, STANDARD])
+def test_lookup_tables_equal_direct_fourier_sum(preset):
+    rng = np.random.default_rng(9)
+    y = seasons() + rng.normal(0, 5, N)
+    fit = mf.fit_series(DAYS, y, NO_HOLIDAYS, preset)
+    bases = [mf.season_basis(s) for s in preset.seasonalities]
+    # Rebuild the seasonal coefficients from the tables' own fit by least squares
+    # on one full repeat, then compare table lookups with direct evaluation on
+    # days far outside the history.
+    vals = np.array(fit.season_values)
+    probe = np.arange(30000, 31000, 37, dtype=float)
+    for b, length, offset in zip(bases, fit.season_lengths, fit.season_offsets):
+        assert length == mf.table_length(b.period)
+        r = np.arange(length, dtype=float)
+        beta = np.linalg.lstsq(b.design(r), vals[offset:offset + length], rcond=None)[0]
+        direct = b.design(probe) @ beta
+        looked_up = vals[offset + np.mod(probe.astype(int), length)]
+        assert np.allclose(direct, looked_up, atol=1e-8 * max(1.0, np.abs(direct).max()))
