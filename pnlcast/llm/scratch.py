@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pnlcast.session import run_folder
 
@@ -32,3 +33,16 @@ class Scratch:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+#: Rows of a few numbers that may be copied to every executor (about 32 MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def beside(narrow: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, ready to be joined to whole texts.
+
+    Up to BROADCAST_ROWS rows it is broadcast, so the texts stay where they are;
+    a larger one is left to a shuffled join.
+    """
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
