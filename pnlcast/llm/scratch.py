@@ -28,6 +28,12 @@ class Scratch:
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def make(self, name: str) -> None:
+        """Make an empty folder for files that tasks write themselves."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(path)
+
     def drop(self, name: str) -> None:
         """Remove a table that this run stored."""
         context = self.spark.sparkContext
