@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     sets = scratch.store(sets.dropDuplicates(["id"]), "sets")
 
-    links = None
+    components = None
     labelled = entries.withColumn("component", F.col("id"))
     for step in range(PIVOT_ROUNDS + 1):
         if step < PIVOT_ROUNDS:
@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             apart = labelled.join(rest, "bucket").where("component <> other")
         pairs = apart.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         found = scratch.store(_linked(pairs, sets, percent), f"links-{step}")
-        links = found if links is None else links.union(found)
+        # earlier links live on as one link from each document to its component
+        links = found if components is None else found.union(components.select("node", "component"))
         components = connected_components(links, scratch, f"components-{step}")
         if step < PIVOT_ROUNDS:
             labelled = entries.join(components.withColumnRenamed("node", "id"), "id", "left")
