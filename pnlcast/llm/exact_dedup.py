@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from pnlcast.llm.scratch import Scratch, beside
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without space set aside in advance, which costs megabytes per partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised_text() -> F.Column:
@@ -31,8 +34,9 @@ def absorb(spark: SparkSession, feed: str, state: str) -> DataFrame:
     ``state``; a later call with more files in ``feed`` goes on from there, and a
     stopped one resumes without counting a row twice.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = spark.readStream.schema("doc_id long, digest string, locator string").parquet(feed)
         seen = stream.groupBy("digest").agg(
@@ -41,7 +45,8 @@ def absorb(spark: SparkSession, feed: str, state: str) -> DataFrame:
         writer = seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
         writer.trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     stored = spark.read.format("statestore").load(state)
     return stored.select("key.digest", F.col("value.min.doc_id").alias("first_id"), F.col("value.min.locator").alias("locator"), F.col("value.count").alias("n"))
 
