@@ -20,9 +20,9 @@ from pnlcast.llm.scratch import Scratch
 BANDS, BAND_ROWS = 30, 5
 #: Bytes of text hashed at once in a task.
 SLICE_BYTES = 1 << 20
-#: Rounds in which each bucket is compared with one of its members, before
-#: whatever is still apart is compared in full.
-PIVOT_ROUNDS = 3
+#: Rounds in which each bucket is compared with one of its members, before all
+#: that is still apart within a bucket is compared by rare shingles.
+PIVOT_ROUNDS = 2
 
 
 def super_minhash(elements: np.ndarray, sets: np.ndarray, count: int, size: int) -> np.ndarray:
@@ -107,6 +107,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def _still_apart(labelled: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) that may be linked although their components differ, from buckets with several components.
+
+    Similar sets have a shingle in common among the rarest of each: of n
+    shingles, all but ``percent`` of them and one more. Documents that share only
+    a frequent passage have none, so they make no pairs. The largest component
+    of a bucket is not compared with itself.
+    """
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    mixed = labelled.join(main, "bucket").groupBy("id", "component").agg(F.max(F.col("component") != F.col("main.component")).alias("rest"))
+    mixed = scratch.store(mixed, "mixed")
+    held = sets.join(mixed, "id").select("id", "component", "rest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = held.join(counts, "shingle").groupBy("id", "component", "rest", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles"))
+    needed = F.ceil(F.col("size") * percent / 100 - 1e-9)
+    rare = ranked.select("id", "component", "rest", "size", F.explode(F.slice("shingles", 1, (F.col("size") - needed + 1).cast("int"))).alias("at"))
+    rare = scratch.store(rare.where("at.n > 1").select("id", "component", "rest", "size", "at.shingle"), "rare-shingles")
+    other = rare.where("rest").select(F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), "shingle")
+    near = (F.col("component") != F.col("other")) & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+    return rare.join(other, "shingle").where(near).select("id", "a")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar word-shingle sets.
 
@@ -124,9 +147,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents with equal sets are one class, and only classes are compared. The
     members of a bucket (classes that share a band) are compared with one pivot
-    per round, so a bucket costs as many pairs as it has members. Members that
-    are still in another component than most of their bucket are at last
-    compared with all members outside their own component.
+    per round, so a bucket costs as many pairs as it has members. Members of a
+    bucket that are then still in different components are compared where they
+    share a rare shingle, which finds every link among them.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -154,11 +177,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             pivots = labelled.groupBy("bucket").agg(F.min(order).alias("pivot")).select("bucket", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("other"))
             apart = labelled.join(pivots, "bucket").where("component <> other")
         else:
-            sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-            main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-            rest = labelled.join(main, "bucket").where("component <> most.component")
-            rest = rest.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"))
-            apart = labelled.join(rest, "bucket").where("component <> other")
+            apart = _still_apart(labelled, sets, percent, scratch)
         pairs = apart.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         found = scratch.store(_linked(pairs, sets, percent), f"links-{step}")
         # earlier links live on as one link from each document to its component
