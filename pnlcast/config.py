@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from zoneinfo import ZoneInfo
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,12 @@ class ReportPeriod:
 
     ``start`` and ``as_of`` bound the facts: ``start <= complete_date < as_of``,
     so the run day itself is left out. ``load_time`` stamps every row written by
-    the run.
+    the run. By default a run covers everything up to yesterday, as of now.
     """
 
     start: dt.date = dt.date(2023, 1, 1)
-    as_of: dt.date = dt.date(2026, 1, 1)
-    load_time: dt.datetime = dt.datetime(2026, 1, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
+    as_of: dt.date = field(default_factory=lambda: dt.datetime.now(ZoneInfo(BUSINESS_TZ)).date())
+    load_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
     @property
     def end(self) -> dt.date:
@@ -62,6 +63,9 @@ class ReportPeriod:
 FIRST_LOAD_DATE = dt.date(2023, 1, 1)
 # Time zone of the business day.
 BUSINESS_TZ = "Asia/Ho_Chi_Minh"
+
+#: Period of the jobs over a fixed snapshot of the sources, which ends with 2025.
+SNAPSHOT_PERIOD = ReportPeriod(as_of=dt.date(2026, 1, 1), load_time=dt.datetime(2026, 1, 1, 2, tzinfo=dt.timezone.utc))
 # Default report start of the monthly roll-up.
 REPORT_START = dt.date(2022, 1, 1)
 

@@ -85,7 +85,7 @@ def parse_mixed_date(text: Column) -> Column:
     Surrounding white space is ignored and the time of day is dropped. Text
     that fits none of the forms, or names no real calendar day, gives NULL.
     """
-    s = F.trim(text)
+    s = F.regexp_replace(text, r"^\s+|\s+$", "")
     return (
         F.when(s.rlike(_DAY), F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(_DAY_TIME), F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))

@@ -80,11 +80,12 @@ def province_yoy(day_mart: DataFrame, years: tuple[int, ...] = (2024, 2025)) ->
     )
 
 
-def hot_customers(pnl_fact: DataFrame, period: ReportPeriod = ReportPeriod(), k: int = 20) -> DataFrame:
+def hot_customers(pnl_fact: DataFrame, period: ReportPeriod | None = None, k: int = 20) -> DataFrame:
     """The ``k`` customers with the largest sales, and their share of all sales.
 
     The ranking is a distributed take-ordered; the total is a scalar subquery.
     """
+    period = period or ReportPeriod()
     rows = pnl_fact.filter(
         in_window(F.col("complete_date"), period.start, period.end) & F.col("user_id").isNotNull()
     )
@@ -106,7 +107,7 @@ def hot_customers(pnl_fact: DataFrame, period: ReportPeriod = ReportPeriod(), k:
 def contract_coverage(
     pnl_fact: DataFrame,
     key_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
 ) -> DataFrame:
     """Per contract partner, facts inside versus outside its envelopes.
@@ -115,6 +116,7 @@ def contract_coverage(
     so facts are first summed per (partner, day); each such cell is then
     tested against the broadcast envelopes.
     """
+    period = period or ReportPeriod()
     envelope = mart.key_account_envelope(key_account, rules)
     partners = size_checked_broadcast(envelope.select(F.col("partner").alias("p")).distinct())
     env = size_checked_broadcast(
@@ -180,8 +182,9 @@ def ledger_monthly(oc_revenue: DataFrame) -> DataFrame:
     )
 
 
-def refunds_monthly(pnl_fact: DataFrame, period: ReportPeriod = ReportPeriod()) -> DataFrame:
+def refunds_monthly(pnl_fact: DataFrame, period: ReportPeriod | None = None) -> DataFrame:
     """Monthly refunds (negative sales) and revenue give-backs per raw province."""
+    period = period or ReportPeriod()
     gsv = F.col("gsv_excluded_vat")
     rev = F.col("aha_revenue")
     refund = gsv < 0
@@ -223,8 +226,9 @@ def loads_by_business_day(pnl_fact: DataFrame, tz: str = BUSINESS_TZ) -> DataFra
     )
 
 
-def active_users_approx(pnl_fact: DataFrame, period: ReportPeriod = ReportPeriod(), rsd: float = 0.01) -> DataFrame:
+def active_users_approx(pnl_fact: DataFrame, period: ReportPeriod | None = None, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per month and raw province (HyperLogLog++)."""
+    period = period or ReportPeriod()
     return (
         pnl_fact.filter(
             in_window(F.col("complete_date"), period.start, period.end) & F.col("user_id").isNotNull()

@@ -70,7 +70,7 @@ def fact_fanout_audit(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
 ) -> DataFrame:
     """Orders reaching the mart more often than they occur among the facts.
@@ -78,6 +78,7 @@ def fact_fanout_audit(
     Both sides are aggregated per order before the join, so the comparison
     joins two frames already partitioned by order id.
     """
+    period = period or ReportPeriod()
     facts = (
         mart.window_facts(pnl_fact, period)
         .groupBy("order_id")
@@ -98,13 +99,14 @@ def fact_fanout_audit(
 
 
 def fact_checks(
-    pnl_fact: DataFrame, contact: DataFrame, period: ReportPeriod = ReportPeriod()
+    pnl_fact: DataFrame, contact: DataFrame, period: ReportPeriod | None = None
 ) -> DataFrame:
     """Every fact with ``reasons``: the failing check codes in ascending order.
 
     The customer check joins each fact to the set of known contact ids,
     splitting customers that hold a large share of the facts.
     """
+    period = period or ReportPeriod()
     known = contact.select(F.col("id").alias("known_id")).distinct()
     flagged = salted_left_join(pnl_fact, known, "user_id", "known_id")
     d = F.col("complete_date")
@@ -157,9 +159,10 @@ def latest_version_per_order(pnl_fact: DataFrame, earliest: bool = False) -> Dat
 
 
 def late_arrival_profile(
-    pnl_fact: DataFrame, period: ReportPeriod = ReportPeriod(), tz: str = BUSINESS_TZ
+    pnl_fact: DataFrame, period: ReportPeriod | None = None, tz: str = BUSINESS_TZ
 ) -> DataFrame:
     """Arrival lag in business days, bucketed per business day of the fact."""
+    period = period or ReportPeriod()
     lag = F.datediff(local_date(F.col("loaded_at"), tz), F.col("complete_date"))
     late = lag >= 2
     return (

@@ -21,7 +21,7 @@ from pnlcast.operators.joins import size_checked_broadcast
 from pnlcast.schemas import MART, MART_SNAPSHOT, OC_REVENUE
 from pnlcast.sources.store import OperationLog, StoredTable, batch_id
 
-REFRESH_MODES = ("append", "update_as_new")
+REFRESH_MODES = ("append", "update_as_new", "full")
 
 
 def parse_stored_mart(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,6 +79,11 @@ def next_load_day(stored: DataFrame, first_load: dt.date = FIRST_LOAD_DATE) -> d
     return mart.next_load_date(stored, first_load).first()[0]
 
 
+def refresh_batch(period: ReportPeriod) -> str:
+    """Batch of an incremental refresh: one per load time and last day."""
+    return batch_id(period.load_time, "append", f"{period.end:%Y%m%d}")
+
+
 def incremental_refresh(
     store: StoredTable,
     log: OperationLog | None,
@@ -86,18 +91,19 @@ def incremental_refresh(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
 ) -> DataFrame:
     """Append the mart rows of the days after the latest stored day, through yesterday.
 
-    Rows already stamped with this run's load time belong to an earlier
-    attempt of the same batch; they are left out when finding the next day,
+    A run is known by its load time and its last day. Rows of an earlier attempt
+    of the same run are left out when finding the next day,
     so a rerun rebuilds exactly the same batch. A committed batch is not
     written twice, and an interrupted one never became visible.
     Returns the rows of the batch.
     """
-    batch = batch_id(period.load_time, "append")
+    period = period or ReportPeriod()
+    batch = refresh_batch(period)
     with logged(log, "append", period.load_time):
         store.create_if_absent()
         stored = store.read(with_batch=True)
@@ -117,7 +123,7 @@ def full_refresh(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
 ) -> DataFrame:
     """Rebuild the whole mart from ``period.start`` and switch to it in one commit.
@@ -125,6 +131,7 @@ def full_refresh(
     The new rows are staged first; if the build fails the previous table
     stays as it was.
     """
+    period = period or ReportPeriod()
     batch = batch_id(period.load_time, "update_as_new")
     with logged(log, "update_as_new", period.load_time):
         store.create_if_absent()
@@ -134,7 +141,7 @@ def full_refresh(
 
 
 def refresh(mode: str, *args, **kwargs) -> DataFrame:
-    """Refresh by ``append`` or ``update_as_new``; any other mode raises before writing."""
+    """Refresh by ``append`` or ``full`` (also called ``update_as_new``); any other mode raises before writing."""
     if mode not in REFRESH_MODES:
         raise ValueError(f"unknown refresh mode {mode!r}; use one of {REFRESH_MODES}")
     fn = incremental_refresh if mode == "append" else full_refresh
@@ -161,7 +168,7 @@ def late_day_merge(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
 ) -> DataFrame:
     """Recompute every stored day that received facts after it was loaded.
@@ -170,6 +177,7 @@ def late_day_merge(
     all of its facts. Only the batches holding rows of those days are
     rewritten, and the switch is one commit. Returns the replacement rows.
     """
+    period = period or ReportPeriod()
     batch = batch_id(period.load_time, "merge")
     with logged(log, "merge", period.load_time):
         stored = store.read()
@@ -182,7 +190,7 @@ def late_day_merge(
             marked = rows.join(days, "complete_date", "left")
             return marked.withColumn("_drop", F.coalesce(F.col("_late"), F.lit(False))).drop("_late")
 
-        store.replace_rows(flag, rebuilt, batch)
+        batch = store.replace_rows(flag, rebuilt, batch)
     return store.read(with_batch=True).filter(F.col("batch") == batch).drop("batch")
 
 
@@ -202,14 +210,16 @@ def delete_by_load_day(
 
 
 def append_ledger(
-    store: StoredTable, log: OperationLog | None, batch_rows: DataFrame, load_time: dt.datetime
+    store: StoredTable, log: OperationLog | None, batch_rows: DataFrame, load_time: dt.datetime, name: str | None = None
 ) -> DataFrame:
     """Append a ledger batch by column name with declared types and one load time.
 
+    A batch is known by ``name`` and its contents: repeating one changes nothing,
+    and other rows under a used name are an error. Without a name, the load time
+    stands in and any number of different batches may share it.
     Failure raises (and is logged); it is never reported as status text.
     Returns the appended rows.
     """
-    batch = batch_id(load_time, "append")
     with logged(log, "append", load_time):
         store.create_if_absent()
         missing = [f.name for f in OC_REVENUE.fields if f.name != "created_at" and f.name not in batch_rows.columns]
@@ -218,5 +228,11 @@ def append_ledger(
         rows = batch_rows.withColumn("created_at", F.lit(load_time).cast("timestamp")).select(
             [F.col(f.name).cast(f.dataType) for f in OC_REVENUE.fields]
         )
+        counted = F.sum(F.xxhash64(*(c for c in rows.columns if c != "created_at")).cast("decimal(38,0)"))
+        size, total = rows.agg(F.count("*"), F.coalesce(counted, F.lit(0))).first()
+        contents = f"{size}x{int(total) % 2**64:016x}"
+        batch = f"{name}-{contents}" if name else batch_id(load_time, "append", contents)
+        if name and any(used.rsplit("-", 1)[0] == name and used != batch for used in store.live_batches()):
+            raise ValueError(f"ledger batch {name!r} is already stored with other rows")
         store.append_batch(rows, batch)
     return store.read(with_batch=True).filter(F.col("batch") == batch).drop("batch")

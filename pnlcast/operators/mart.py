@@ -172,7 +172,7 @@ def fact_enriched(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = RULES,
     split_hot_customers: bool = True,
     accounts: DataFrame | None = None,
@@ -183,6 +183,7 @@ def fact_enriched(
     tasks; a stream passes ``split_hot_customers=False`` (finding hot keys
     needs a pass over static data).
     """
+    period = period or ReportPeriod()
     facts = window_facts(pnl_fact, period).select(
         "order_id", *LABEL_INPUTS, *MEASURES
     )
@@ -207,7 +208,7 @@ def enriched_groups(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = RULES,
 ) -> DataFrame:
     """Enriched and labelled facts, pre-aggregated on the label inputs.
@@ -216,6 +217,7 @@ def enriched_groups(
     counts the enriched rows each group stands for. The province is
     lower-cased, as the mart groups it; ``team`` is the matched contract team.
     """
+    period = period or ReportPeriod()
     pre = (
         window_facts(pnl_fact, period)
         .groupBy(*LABEL_INPUTS)
@@ -244,7 +246,7 @@ def pnl_mart(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     grain: str = "day",
     rules: MartRules = RULES,
 ) -> DataFrame:
@@ -254,6 +256,7 @@ def pnl_mart(
     The province is lower-cased, not trimmed. NULL keys form their own groups
     and a sum over only NULLs is NULL.
     """
+    period = period or ReportPeriod()
     groups = enriched_groups(pnl_fact, key_account, contact, bd_account, period, rules)
     groups = groups.withColumn("complete_date", date_bucket(F.col("complete_date"), grain))
     return groups.groupBy(*MART_GROUP).agg(*[F.sum(m).alias(m) for m in MEASURES])
@@ -289,10 +292,11 @@ def mart_build_counts(
     key_account: DataFrame,
     contact: DataFrame,
     bd_account: DataFrame,
-    period: ReportPeriod = ReportPeriod(),
+    period: ReportPeriod | None = None,
     rules: MartRules = RULES,
 ) -> DataFrame:
     """One row of counts and totals at each stage of the mart build."""
+    period = period or ReportPeriod()
     in_win = in_window(F.col("complete_date"), period.start, period.end)
     fact_stage = pnl_fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import DECLARED, PRESETS, REPORT_START, ForecastSpec, ReportPeriod
+from pnlcast.config import DECLARED, PRESETS, REPORT_START, ForecastSpec, SNAPSHOT_PERIOD
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
@@ -21,7 +21,7 @@ from pnlcast.session import materialize, run_folder
 from pnlcast.sources.export import export_csv
 from pnlcast.sources.tables import read_table
 
-PERIOD = ReportPeriod()
+PERIOD = SNAPSHOT_PERIOD
 SLICE = ["province", "service_type"]
 TRUCK = {"service_type": "truck"}
 BACKTEST_CUTOFFS = (dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 7, 1), dt.date(2025, 10, 1))

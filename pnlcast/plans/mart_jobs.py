@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pnlcast.config import ReportPeriod
+from pnlcast.config import SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import mart
 from pnlcast.sources.tables import read_table
 
-PERIOD = ReportPeriod()
+PERIOD = SNAPSHOT_PERIOD
 
 
 def _mart_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ...]:

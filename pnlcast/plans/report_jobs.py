@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import REPORT_START, ReportPeriod
+from pnlcast.config import REPORT_START, SNAPSHOT_PERIOD
 from pnlcast.operators import analytics, audit, mart, series
 from pnlcast.operators.hierarchy import account_chains, contact_roots
 from pnlcast.session import run_folder
 from pnlcast.sources.tables import read_table
 
-PERIOD = ReportPeriod()
+PERIOD = SNAPSHOT_PERIOD
 SLICE = ["province", "service_type"]
 TRUCK = {"service_type": "truck"}
 

@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import FIRST_LOAD_DATE, ReportPeriod
+from pnlcast.config import FIRST_LOAD_DATE, SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import audit, maintenance, mart
 from pnlcast.schemas import DATABASE_OPERATION, MART, OC_REVENUE
 from pnlcast.session import run_folder
 from pnlcast.sources.store import OperationLog, StoredTable
 from pnlcast.sources.tables import read_table
 
-PERIOD = ReportPeriod()
+PERIOD = SNAPSHOT_PERIOD
 DELETE_DAY = dt.date(2024, 6, 1)
 
 
@@ -43,7 +43,7 @@ class Workspace:
 def open_workspace(spark: SparkSession, root: str) -> Workspace:
     return Workspace(
         root=root,
-        mart=StoredTable(spark, f"{root}/fct_fa_pnl_mini", MART),
+        mart=StoredTable(spark, f"{root}/pnl_mart", MART),
         ledger=StoredTable(spark, f"{root}/oc_revenue", OC_REVENUE),
         log=OperationLog(spark, f"{root}/database_operation"),
     )
@@ -148,7 +148,7 @@ def stored_table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-STORED_TABLES = {"fct_fa_pnl_mini": MART, "oc_revenue": OC_REVENUE, "database_operation": DATABASE_OPERATION}
+STORED_TABLES = {"pnl_mart": MART, "oc_revenue": OC_REVENUE, "database_operation": DATABASE_OPERATION}
 
 
 def create_stored_tables(spark: SparkSession, root: str) -> None:
@@ -175,7 +175,7 @@ def create_stored_tables(spark: SparkSession, root: str) -> None:
 
 def drop_stored_table(spark: SparkSession, name: str) -> None:
     """Drop the mart or ledger catalog entry (files are kept)."""
-    if name not in ("fct_fa_pnl_mini", "oc_revenue"):
+    if name not in ("pnl_mart", "oc_revenue"):
         raise ValueError(f"only the mart or the ledger can be dropped, not {name!r}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -193,13 +193,13 @@ def stored_tables_create_drop(spark: SparkSession, source_dir: str) -> DataFrame
     drop_stored_table(spark, "oc_revenue")
     catalog = {t.name for t in spark.catalog.listTables()}
     rows = [
-        ("fct_fa_pnl_mini", "fct_fa_pnl_mini" in catalog),
+        ("pnl_mart", "pnl_mart" in catalog),
         ("oc_revenue", "oc_revenue" in catalog),
         ("database_operation", "database_operation" in catalog),
     ]
     status = spark.createDataFrame(rows, "table_name STRING, in_catalog BOOLEAN")
     counts = ws.mart.read().agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("fct_fa_pnl_mini").alias("table_name"), "rows"
+        F.lit("pnl_mart").alias("table_name"), "rows"
     ).unionByName(
         ws.log.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("database_operation").alias("table_name"), "rows")
     )

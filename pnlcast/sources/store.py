@@ -73,9 +73,10 @@ class _FileSystem:
         return [(s.getPath().getName(), bool(s.isDirectory())) for s in self.fs.listStatus(p)]
 
 
-def batch_id(load_time: dt.datetime, action: str) -> str:
-    """Sortable batch name from the load time and the action."""
-    return f"{load_time.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}Z-{action}"
+def batch_id(load_time: dt.datetime, action: str, identity: object = None) -> str:
+    """Sortable batch name from the load time, the action and what else tells two batches apart."""
+    name = f"{load_time.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}Z-{action}"
+    return name if identity is None else f"{name}-{identity}"
 
 
 class StoredTable:
@@ -210,17 +211,21 @@ class StoredTable:
         flag: Callable[[DataFrame], DataFrame],
         new_rows: DataFrame | None,
         batch: str,
-    ) -> int | None:
-        """Remove the rows ``flag`` marks and add ``new_rows`` as batch ``batch``, in one commit.
+    ) -> str | None:
+        """Remove the rows ``flag`` marks and add ``new_rows`` as a new batch, in one commit.
 
         ``flag`` takes the table's rows (with their ``batch``) and returns them
         with a boolean ``_drop`` column. Only the batches holding marked rows
-        are rewritten; a batch left empty gets a tombstone. Returns the new
-        generation, or None when nothing changes.
+        are rewritten; a batch left empty gets a tombstone. The new batch is named
+        ``batch`` and the generation, so it never stands in for an earlier one.
+        Returns its name, or None when nothing changes.
         """
         self.create_if_absent()
         stored = flag(self.read(with_batch=True))
         affected = [r[0] for r in stored.filter(F.col("_drop")).select("batch").distinct().collect()]
+        gens = self.generations()
+        gen = gens[-1] + 1 if gens else 0
+        batch = f"{batch}-{gen}"
         parts = []
         if affected:
             parts.append(stored.filter(F.col("batch").isin(affected) & ~F.col("_drop")).drop("_drop"))
@@ -228,8 +233,6 @@ class StoredTable:
             parts.append(new_rows.withColumn("batch", F.lit(batch)))
         if not affected and new_rows is None:
             return None
-        gens = self.generations()
-        gen = gens[-1] + 1 if gens else 0
         staged = f"{self._new_stage()}/gen={gen}"
         rows = parts[0]
         for p in parts[1:]:
@@ -242,7 +245,7 @@ class StoredTable:
                 self._fs.mkdirs(f"{staged}/batch={b}")
                 self._fs.touch(f"{staged}/batch={b}/{TOMBSTONE}")
         self._publish(staged, gen)
-        return gen
+        return batch
 
 
 class OperationLog:

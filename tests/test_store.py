@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pnlcast import schemas
-from pnlcast.config import ReportPeriod
+from pnlcast.config import SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import maintenance
 from pnlcast.plans import table_jobs
 from pnlcast.sources.export import export_csv
@@ -61,15 +61,15 @@ def test_refresh_logs_and_is_idempotent(spark, scratch):
     ws = table_jobs.open_workspace(spark, scratch)
     maintenance.import_stored_mart(ws.mart, read_table(spark, src, "mart_snapshot"))
     sources = [read_table(spark, src, n) for n in ("pnl_fact", "key_account", "contact", "bd_account")]
-    first = maintenance.refresh("append", ws.mart, ws.log, *sources).count()
+    first = maintenance.refresh("append", ws.mart, ws.log, *sources, period=SNAPSHOT_PERIOD).count()
     total = ws.mart.read().count()
-    again = maintenance.refresh("append", ws.mart, ws.log, *sources).count()
+    again = maintenance.refresh("append", ws.mart, ws.log, *sources, period=SNAPSHOT_PERIOD).count()
     assert first == again and ws.mart.read().count() == total
     log = ws.log.read().collect()
     assert [(r.action, r.action_status) for r in log] == [("append", "success")] * 2
     # Incremental then full refresh of the same window give the same rows.
-    full = maintenance.refresh("update_as_new", ws.mart, ws.log, *sources)
-    assert full.filter(F.col("created_at") != F.lit(ReportPeriod().load_time)).count() == 0
+    full = maintenance.refresh("update_as_new", ws.mart, ws.log, *sources, period=SNAPSHOT_PERIOD)
+    assert full.filter(F.col("created_at") != F.lit(SNAPSHOT_PERIOD.load_time)).count() == 0
 
 
 def test_replace_rows_rewrites_only_affected_batches(spark, scratch):
@@ -78,14 +78,14 @@ def test_replace_rows_rewrites_only_affected_batches(spark, scratch):
     t.append_batch(rows(spark, 2, dt.date(2024, 1, 2)), "b")
     t.append_batch(rows(spark, 4, dt.date(2024, 1, 3)), "c")
     before = t.live_batches()
-    gen = t.replace_rows(
+    merged = t.replace_rows(
         lambda df: df.withColumn("_drop", F.col("complete_date") == F.lit(dt.date(2024, 1, 2))),
         rows(spark, 1, dt.date(2024, 1, 2)),
         "merge",
     )
     after = t.live_batches()
     assert after["a"] == before["a"] and after["c"] == before["c"]
-    assert after["b"] is None and after["merge"].endswith(f"gen={gen}/batch=merge")
+    assert after["b"] is None and after[merged].endswith(f"/batch={merged}")
     assert t.read().count() == 8
     assert t.has_batch("b") and "b" not in t.batches()
     # A later full replace hides every earlier batch.
@@ -123,11 +123,48 @@ def test_operation_log_ids(spark, scratch):
 def test_catalog_create_and_drop_keep_files(spark, scratch):
     table_jobs.create_stored_tables(spark, scratch)
     names = {t.name for t in spark.catalog.listTables()}
-    assert {"fct_fa_pnl_mini", "oc_revenue", "database_operation"} <= names
+    assert {"pnl_mart", "oc_revenue", "database_operation"} <= names
     table_jobs.drop_stored_table(spark, "oc_revenue")
     assert "oc_revenue" not in {t.name for t in spark.catalog.listTables()}
     assert StoredTable(spark, f"{scratch}/oc_revenue", schemas.OC_REVENUE).exists()
     with pytest.raises(ValueError):
         table_jobs.drop_stored_table(spark, "database_operation")
-    for name in ("fct_fa_pnl_mini", "database_operation"):
+    for name in ("pnl_mart", "database_operation"):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def daily_sources(spark):
+    """Made-up facts of three days, without contracts or accounts."""
+    facts = [
+        (n, dt.date(2026, 1, day), "SGN", "SGN-BIKE", "house", "NULL", "1", 10.0, 1.0, 2.0, dt.datetime(2026, 1, day, 20, tzinfo=dt.timezone.utc))
+        for n, day in enumerate((1, 2, 3))
+    ]
+    return [spark.createDataFrame(rows, schema) for rows, schema in ((facts, schemas.PNL_FACT), ([], schemas.KEY_ACCOUNT), ([], schemas.CONTACT), ([], schemas.BD_ACCOUNT))]
+
+
+def test_each_daily_append_and_each_merge_keeps_all_days(spark, scratch):
+    store, sources = StoredTable(spark, f"{scratch}/mart", schemas.MART), daily_sources(spark)
+    days = [dt.date(2026, 1, day) for day in (1, 2, 3)]
+    for day in days:
+        period = ReportPeriod(start=days[0], as_of=day + dt.timedelta(days=1), load_time=T)  # one load time for all
+        for _ in range(2):
+            maintenance.refresh("append", store, None, *sources, period=period)
+    assert sorted(row.complete_date for row in store.read().collect()) == days
+    late = sources[0].withColumn("loaded_at", F.lit(dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)))
+    for day in days:
+        maintenance.late_day_merge(store, None, late.where(F.col("complete_date") == day), *sources[1:], period=period)
+    assert sorted(row.complete_date for row in store.read().collect()) == days
+
+
+def test_ledger_batches_are_told_apart_by_name_and_contents(spark, scratch):
+    store = StoredTable(spark, f"{scratch}/ledger", schemas.OC_REVENUE)
+    ledger = read_table(spark, data_dir("sf0.001"), "oc_revenue").drop("created_at")
+    first, second = ledger.limit(5), ledger.limit(9)
+    for batch in (first, second, first):
+        maintenance.append_ledger(store, None, batch, T)
+    assert store.read().count() == 14
+    maintenance.append_ledger(store, None, first, T, name="may")
+    maintenance.append_ledger(store, None, first, T, name="may")
+    assert store.read().count() == 19
+    with pytest.raises(ValueError, match="other rows"):
+        maintenance.append_ledger(store, None, second, T, name="may")
