@@ -112,7 +112,8 @@ def _still_apart(labelled: DataFrame, sets: DataFrame, percent: int, scratch: Sc
 
     Similar sets have a shingle in common among the rarest of each: of n
     shingles, all but ``percent`` of them and one more. Documents that share only
-    a frequent passage have none, so they make no pairs. The largest component
+    a frequent passage have none, so they make no pairs, and neither do copies
+    with more edits of their own than similar texts can have. The largest component
     of a bucket is not compared with itself.
     """
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -123,10 +124,11 @@ def _still_apart(labelled: DataFrame, sets: DataFrame, percent: int, scratch: Sc
     counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
     ranked = held.join(counts, "shingle").groupBy("id", "component", "rest", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles"))
     needed = F.ceil(F.col("size") * percent / 100 - 1e-9)
-    rare = ranked.select("id", "component", "rest", "size", F.explode(F.slice("shingles", 1, (F.col("size") - needed + 1).cast("int"))).alias("at"))
-    rare = scratch.store(rare.where("at.n > 1").select("id", "component", "rest", "size", "at.shingle"), "rare-shingles")
-    other = rare.where("rest").select(F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), "shingle")
-    near = (F.col("component") != F.col("other")) & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+    rare = ranked.select("id", "component", "rest", "size", F.posexplode(F.slice("shingles", 1, (F.col("size") - needed + 1).cast("int"))).alias("place", "at"))
+    rare = scratch.store(rare.where("at.n > 1").select("id", "component", "rest", F.col("size") - F.col("place"), "size", "at.shingle").toDF("id", "component", "rest", "left", "size", "shingle"), "rare-shingles")
+    other = rare.where("rest").select(F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("left").alias("other_left"), "shingle")
+    # all that two sets share lies behind the first shingle they share, and must be enough
+    near = (F.col("component") != F.col("other")) & ((100 + percent) * F.least("left", "other_left") >= percent * (F.col("size") + F.col("other_size")))
     return rare.join(other, "shingle").where(near).select("id", "a")
 
 
