@@ -9,12 +9,10 @@ counts once per match, as the reporting has always done.
 
 Scale notes. The facts are pre-aggregated on the six columns the labels and
 joins read (day, province, service, channel, stop partner, customer) before
-any join, with map-side partial aggregation. That collapses the rows of a hot
-customer or a dominant channel into a handful per day, so no join task has to
-take a third of the table. The envelope comes from the fixed-size contract
+any join, with map-side partial aggregation. Few rows agree in all six, so a hot
+customer stays large and its join relies on adaptive skew splitting. The envelope comes from the fixed-size contract
 table and is broadcast behind a row-count check; the contact-to-account map
-grows with the data and is joined by shuffle, with adaptive skew splitting as
-a safety net.
+grows with the data and is joined by shuffle.
 """
 
 from __future__ import annotations
