@@ -72,10 +72,16 @@ REPORT_START = dt.date(2022, 1, 1)
 
 @dataclass(frozen=True)
 class Seasonality:
+    """Fourier terms of one period; harmonic ``n`` has prior scale ``prior_scale / n**decay``."""
+
     name: str
     period: float
     order: int
     prior_scale: float
+    decay: float = 0.0
+
+    def harmonic_scale(self, n: int) -> float:
+        return self.prior_scale / n**self.decay
 
 
 @dataclass(frozen=True)
@@ -84,7 +90,10 @@ class ForecastSpec:
 
     The ``declared`` preset carries the seasonalities as the application
     configures them: period 365 and 7, Fourier order 100, prior scale 50.
-    The ``standard`` preset uses 365.25/10 and 7/3 with prior scale 10.
+    The ``standard`` preset, which forecasts use by default, has 10 yearly and 3
+    weekly harmonics whose prior scale falls with the harmonic's number, so that
+    sparse series get smooth seasons. Prior scales are shares of the series'
+    largest absolute value.
     """
 
     seasonalities: tuple[Seasonality, ...] = (
@@ -109,8 +118,9 @@ class ForecastSpec:
 DECLARED = ForecastSpec()
 STANDARD = ForecastSpec(
     seasonalities=(
-        Seasonality("yearly", 365.25, 10, 10.0),
-        Seasonality("weekly", 7.0, 3, 10.0),
-    )
+        Seasonality("yearly", 365.25, 10, 0.3, decay=1.0),
+        Seasonality("weekly", 7.0, 3, 0.3, decay=1.0),
+    ),
+    holiday_prior_scale=1.0,
 )
 PRESETS = {"declared": DECLARED, "standard": STANDARD}

@@ -12,11 +12,11 @@ A series frame is ``(keys..., ds, y)``. The steps:
   array reads per row whatever the Fourier order.
 * :func:`forecast` does both over the observed days plus a horizon.
 
-The band is the central predictive interval: the empirical quantiles of each
-series' in-sample residuals (sales noise is heavy-tailed, so a normal band
-would be too wide on ordinary days), widened on the horizon by the variance
-of future trend changes, whose rate and size are those of the fitted
-changepoints.
+The band is the central predictive interval. On observed days it spans the
+empirical quantiles of the series' residuals (sales noise is heavy-tailed, so a
+normal band would be too wide on ordinary days). On later days it spans those of
+the leave-one-out residuals, widened by the variance of the coefficients and of
+future trend changes, whose rate and size are those of the fitted changepoints.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pnlcast.config import DECLARED, ForecastSpec
+from pnlcast.config import DECLARED, STANDARD, ForecastSpec
 from pnlcast.operators.joins import size_checked_broadcast
 from pnlcast.operators.model_fit import fit_series
 from pnlcast.session import materialize
@@ -54,6 +54,10 @@ MODEL_FIELDS = [
     T.StructField("holiday_effects", T.ArrayType(T.DoubleType())),
     T.StructField("band_lower", T.DoubleType()),
     T.StructField("band_upper", T.DoubleType()),
+    T.StructField("ahead_lower", T.DoubleType()),
+    T.StructField("ahead_upper", T.DoubleType()),
+    T.StructField("ahead_variance", T.ArrayType(T.DoubleType())),
+    T.StructField("converged", T.BooleanType()),
 ]
 
 EPOCH = dt.date(1970, 1, 1)
@@ -174,7 +178,8 @@ def _fit_group_fn(keys: list[str], spec: ForecastSpec):
             y_scale=r.y_scale, trend_slope=r.k, trend_offset=r.m, sigma=r.sigma, changepoints=r.changepoints, deltas=r.deltas,
             delta_scale=r.delta_scale, season_lengths=r.season_lengths, season_offsets=r.season_offsets,
             season_values=r.season_values, holiday_names=r.holiday_names, holiday_effects=r.holiday_effects,
-            band_lower=r.band_lower, band_upper=r.band_upper,
+            band_lower=r.band_lower, band_upper=r.band_upper, ahead_lower=r.ahead_lower, ahead_upper=r.ahead_upper,
+            ahead_variance=r.ahead_variance, converged=r.converged,
         )
         return pd.DataFrame([row])
 
@@ -190,10 +195,12 @@ def model_schema(series: DataFrame, keys: list[str]) -> T.StructType:
 
 
 def fit_models(
-    series: DataFrame, keys: list[str], calendar: DataFrame, spec: ForecastSpec = DECLARED
+    series: DataFrame, keys: list[str], calendar: DataFrame, spec: ForecastSpec = STANDARD
 ) -> DataFrame:
     """One model row per series (``status`` 'failed' below two observed days).
 
+    ``converged`` is false where the fit stopped at its iteration limit.
+
     With ``keys=[]`` the single series is grouped on a constant.
     """
     rows = _with_holidays(series.filter(F.col("y").isNotNull()), calendar, spec.country)
@@ -217,7 +224,7 @@ def score(
     days: DataFrame,
     keys: list[str],
     calendar: DataFrame,
-    spec: ForecastSpec = DECLARED,
+    spec: ForecastSpec = STANDARD,
 ) -> DataFrame:
     """Trend, forecast and band of each model on its series' rows of ``days``.
 
@@ -278,9 +285,17 @@ def score(
     z = _z(spec.interval_width)
     ok = c("status") == "ok"
     yhat = (trend_s + season_s + holiday_s) * c("y_scale")
-    # Noise quantiles of the fit, widened by the spread of future trend changes.
-    down = F.sqrt(F.pow(c("band_lower"), 2) + F.lit(z * z) * trend_var) * c("y_scale")
-    up = F.sqrt(F.pow(c("band_upper"), 2) + F.lit(z * z) * trend_var) * c("y_scale")
+    # Noise quantiles, widened after the history by what coefficients and trend may add.
+    # Days beyond the fitted horizon take the coefficient variance of its last day.
+    days_ahead = F.datediff(F.col("ds"), c("last_ds"))
+    later = days_ahead > 0
+    coef_var = F.when(
+        later & (F.size(c("ahead_variance")) > 0),
+        F.element_at(c("ahead_variance"), F.greatest(F.lit(1), F.least(days_ahead, F.size(c("ahead_variance"))))),
+    ).otherwise(F.lit(0.0))
+    spread = F.lit(z * z) * (trend_var + coef_var)
+    down = F.sqrt(F.pow(F.when(later, c("ahead_lower")).otherwise(c("band_lower")), 2) + spread) * c("y_scale")
+    up = F.sqrt(F.pow(F.when(later, c("ahead_upper")).otherwise(c("band_upper")), 2) + spread) * c("y_scale")
     out = (
         j.withColumn("_yhat", yhat)
         .withColumn("trend", F.when(ok, trend_s * c("y_scale")))
@@ -299,7 +314,7 @@ def forecast(
     series: DataFrame,
     keys: list[str],
     calendar: DataFrame,
-    spec: ForecastSpec = DECLARED,
+    spec: ForecastSpec = STANDARD,
     horizon: int | None = None,
     models: DataFrame | None = None,
 ) -> DataFrame:

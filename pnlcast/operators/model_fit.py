@@ -9,7 +9,7 @@ history)::
          + e,   e ~ Normal(0, sigma)
 
 with priors ``k, m ~ Normal(0, 5)``, ``delta ~ Laplace(0, tau)``, Fourier and
-holiday coefficients ``~ Normal(0, prior_scale)`` and ``sigma ~ HalfNormal(0.5)``.
+holiday coefficients ``~ Normal(0, their prior scale)`` and ``sigma ~ HalfNormal(0.5)``.
 
 The fit alternates two exact steps until the posterior stops improving:
 
@@ -33,6 +33,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 
@@ -42,6 +43,10 @@ MIN_OBS = 2
 # Smallest noise level, in units of the largest absolute value. A series the
 # model can reproduce exactly would otherwise drive the noise level to zero.
 MIN_SIGMA = 1e-3
+# Smallest share of a day's residual left after the day itself shaped the fit.
+MIN_FREEDOM = 1e-3
+# Largest violation of the lasso's optimality conditions that counts as solved.
+LASSO_GAP = 1e-6
 
 
 def _spd_solve(K: np.ndarray, rhs: np.ndarray) -> np.ndarray:
@@ -57,6 +62,12 @@ def _spd_solve(K: np.ndarray, rhs: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(K, rhs, rcond=None)[0]
 
 
+def inverse_root(K: np.ndarray) -> np.ndarray:
+    """``R`` with ``R @ R.T`` the inverse of the symmetric positive definite ``K``."""
+    values, vectors = np.linalg.eigh(K)
+    return vectors / np.sqrt(np.maximum(values, 1e-14 * values[-1]))
+
+
 def table_length(period: float, limit: int = 20_000) -> int:
     """Smallest whole number of days after which the seasonality repeats."""
     for length in range(1, limit + 1):
@@ -92,25 +103,25 @@ def season_basis(s: Seasonality) -> SeasonBasis:
     integer_period = abs(p - round(p)) < 1e-12
     if not integer_period or 2 * s.order < p:
         terms = [(n, kind) for n in range(1, s.order + 1) for kind in (0, 1)]
-        return SeasonBasis(s.name, p, terms, np.full(len(terms), s.prior_scale))
+        return SeasonBasis(s.name, p, terms, np.array([s.harmonic_scale(n) for n, _ in terms]))
     period = int(round(p))
-    sin_count: dict[int, int] = {}
-    cos_count: dict[int, int] = {}
+    sin_var: dict[int, float] = {}
+    cos_var: dict[int, float] = {}
     for n in range(1, s.order + 1):
         r = n % period
         h = min(r, period - r)
-        cos_count[h] = cos_count.get(h, 0) + 1
+        cos_var[h] = cos_var.get(h, 0.0) + s.harmonic_scale(n) ** 2
         # sin vanishes at h = 0 and at h = P/2 on whole days.
         if h != 0 and 2 * h != period:
-            sin_count[h] = sin_count.get(h, 0) + 1
+            sin_var[h] = sin_var.get(h, 0.0) + s.harmonic_scale(n) ** 2
     terms, sds = [], []
-    for h in sorted(set(sin_count) | set(cos_count)):
-        if h in sin_count:
+    for h in sorted(set(sin_var) | set(cos_var)):
+        if h in sin_var:
             terms.append((h, 0))
-            sds.append(s.prior_scale * math.sqrt(sin_count[h]))
-        if h in cos_count:
+            sds.append(math.sqrt(sin_var[h]))
+        if h in cos_var:
             terms.append((h, 1))
-            sds.append(s.prior_scale * math.sqrt(cos_count[h]))
+            sds.append(math.sqrt(cos_var[h]))
     return SeasonBasis(s.name, float(period), terms, np.array(sds))
 
 
@@ -208,6 +219,15 @@ def lasso_active_set(
     return lasso_cd(G, g, lam, x, tol=tol)
 
 
+def lasso_gap(G: np.ndarray, g: np.ndarray, lam: float, x: np.ndarray) -> float:
+    """Largest violation of the optimality conditions of the lasso at ``x``, relative to its scale."""
+    if len(g) == 0:
+        return 0.0
+    grad = G @ x - g
+    gap = np.where(x != 0, np.abs(grad + lam * np.sign(x)), np.maximum(np.abs(grad) - lam, 0.0))
+    return float(np.max(gap)) / (1.0 + lam + float(np.max(np.abs(g))))
+
+
 @dataclass
 class FitResult:
     status: str
@@ -228,6 +248,10 @@ class FitResult:
     holiday_effects: list | None = None
     band_lower: float | None = None
     band_upper: float | None = None
+    ahead_lower: float | None = None
+    ahead_upper: float | None = None
+    ahead_variance: list | None = None
+    converged: bool | None = None
     iterations: int = 0
 
 
@@ -285,6 +309,7 @@ def fit_series(
     u = np.zeros(A.shape[1])
     prev_obj = math.inf
     it = 0
+    converged = False
     for it in range(1, spec.max_iter + 1):
         # Everything is multiplied through by sigma^2, which keeps the
         # Gaussian block well conditioned when the noise level is small.
@@ -294,7 +319,8 @@ def fit_series(
         G = BtB - AtB.T @ KAB
         g = Bty - AtB.T @ KAy
         G = (G + G.T) / 2
-        delta = lasso_active_set(G, g, lam * sigma2, delta)
+        lam_now = lam * sigma2
+        delta = lasso_active_set(G, g, lam_now, delta)
         u = KAy - KAB @ delta
         rss = yty - 2 * (u @ Aty + delta @ Bty) + u @ AtA @ u + 2 * u @ AtB @ delta + delta @ BtB @ delta
         rss = max(rss, 0.0)
@@ -305,6 +331,7 @@ def fit_series(
             + lam * float(np.sum(np.abs(delta))) + sigma2 / (2 * spec.sigma_prior_scale**2)
         )
         if abs(prev_obj - obj) <= spec.tol * max(1.0, abs(obj)):
+            converged = lasso_gap(G, g, lam_now, delta) <= LASSO_GAP
             break
         prev_obj = obj
 
@@ -323,7 +350,26 @@ def fit_series(
         lengths.append(length)
     kappa = u[col : col + len(names)]
     delta_scale = float(np.mean(np.abs(delta))) if len(delta) else 0.0
-    band_lower, band_upper = noise_band(ys - A @ u - B @ delta, math.sqrt(sigma2), spec.interval_width)
+    resid = ys - A @ u - B @ delta
+    band_lower, band_upper = noise_band(resid, spec.interval_width)
+    # Coefficients in play: the Gaussian block and the changepoints in use.
+    used = delta != 0
+    X = np.column_stack([A, B[:, used]])
+    K = X.T @ X + sigma2 * np.diag(np.concatenate([1.0 / prior_sd**2, np.zeros(int(used.sum()))]))
+    root = inverse_root(K)
+    leverage = np.sum((X @ root) ** 2, axis=1)
+    left_out = resid / np.maximum(1.0 - leverage, MIN_FREEDOM)
+    ahead_lower, ahead_upper = noise_band(left_out, spec.interval_width)
+    # Variance that uncertain coefficients give each day after the history.
+    future = last + np.arange(1, spec.horizon_days + 1)
+    tf = (future - first) / (last - first)
+    Xf = np.column_stack(
+        [tf, np.ones(len(tf))] + [b.design(future) for b in bases]
+        + [np.zeros((len(tf), len(names))), np.maximum(tf[:, None] - cps[None, used], 0.0)]
+    )
+    # The noise level is that of ordinary days: rare huge values would inflate sigma.
+    ordinary = (ahead_upper - ahead_lower) / (2 * NormalDist().inv_cdf(0.5 + spec.interval_width / 2))
+    ahead_variance = ordinary**2 * np.sum((Xf @ root) ** 2, axis=1)
     return FitResult(
         status="ok",
         n_obs=n,
@@ -343,40 +389,20 @@ def fit_series(
         holiday_effects=kappa.tolist(),
         band_lower=band_lower,
         band_upper=band_upper,
+        ahead_lower=ahead_lower,
+        ahead_upper=ahead_upper,
+        ahead_variance=ahead_variance.tolist(),
+        converged=converged,
         iterations=it,
     )
 
 
-MIN_BAND_OBS = 20
-
-
-def noise_band(resid: np.ndarray, sigma: float, width: float) -> tuple[float, float]:
+def noise_band(resid: np.ndarray, width: float) -> tuple[float, float]:
     """Offsets (lower <= 0 <= upper) of the central ``width`` interval of the noise.
 
     Sales residuals are heavy-tailed: a few refunds or huge orders inflate the
     Gaussian noise level, so a normal band is too wide for ordinary days. The
-    band therefore uses the empirical quantiles of the in-sample residuals;
-    below ``MIN_BAND_OBS`` observations it falls back to the normal band.
+    band therefore uses the empirical quantiles of the residuals.
     """
-    if len(resid) < MIN_BAND_OBS:
-        from statistics import NormalDist
-
-        z = NormalDist().inv_cdf(0.5 + width / 2)
-        return -z * sigma, z * sigma
     lo, hi = np.quantile(resid, [(1 - width) / 2, (1 + width) / 2])
     return float(min(lo, 0.0)), float(max(hi, 0.0))
-
-
-def predict_scaled(fit: FitResult, day: np.ndarray, holidays: list[list[str] | None]) -> np.ndarray:
-    """Point forecast in original units for whole days (used by tests)."""
-    t = (day - fit.first_day) / (fit.last_day - fit.first_day)
-    trend = fit.k * t + fit.m
-    for c, d in zip(fit.changepoints, fit.deltas):
-        trend = trend + d * np.maximum(t - c, 0.0)
-    season = np.zeros(len(day))
-    vals = np.array(fit.season_values)
-    for length, offset in zip(fit.season_lengths, fit.season_offsets):
-        season += vals[offset + np.mod(day.astype(int), length)]
-    eff = dict(zip(fit.holiday_names, fit.holiday_effects))
-    hol = np.array([sum(eff.get(h, 0.0) for h in (hs or [])) for hs in holidays])
-    return (trend + season + hol) * fit.y_scale

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import DECLARED, PRESETS, REPORT_START, ForecastSpec, SNAPSHOT_PERIOD
+from pnlcast.config import DECLARED, PRESETS, REPORT_START, SNAPSHOT_PERIOD, STANDARD, ForecastSpec
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
@@ -84,23 +84,23 @@ def future_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- fits and forecasts -------------------------------------------------------
 
-def forecast_model_fit(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_model_fit(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Model table: one fitted model per (province, service type) slice."""
     return fc.fit_models(slice_series(spark, source_dir), SLICE, _calendar(spark, source_dir), spec)
 
 
-def forecast_scoring(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_scoring(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Store the slice model table, read it back and score it on every slice's days."""
     root = run_folder(spark, "forecast_scoring")
     calendar = _calendar(spark, source_dir)
-    s = slice_series(spark, source_dir)
+    s = materialize(slice_series(spark, source_dir))
     fc.fit_models(s, SLICE, calendar, spec).write.mode("errorifexists").parquet(f"{root}/models")
     models = spark.read.parquet(f"{root}/models")
     days = fc.future_frame(s, SLICE, spec.horizon_days)
     return fc.score(models, days, SLICE, calendar, spec)
 
 
-def forecast_all_slices(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_all_slices(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Daily sales forecast of every (province, service type) slice, 365 days ahead."""
     return fc.forecast(slice_series(spark, source_dir), SLICE, _calendar(spark, source_dir), spec)
 
@@ -108,12 +108,12 @@ def forecast_all_slices(spark: SparkSession, source_dir: str, spec: ForecastSpec
 SEGMENT = ["province", "service_type", "customer_type", "project"]
 
 
-def forecast_segments(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_segments(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Daily sales forecast of every (province, service type, customer type, project) segment."""
     return fc.forecast(slice_series(spark, source_dir, keys=SEGMENT), SEGMENT, _calendar(spark, source_dir), spec)
 
 
-def forecast_stoppoint_by_province(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_stoppoint_by_province(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Daily stop-count forecast per province, 365 days ahead."""
     s = slice_series(spark, source_dir, "stoppoint", ["province"])
     return fc.forecast(s, ["province"], _calendar(spark, source_dir), spec)
@@ -123,14 +123,14 @@ def forecast_interval_coverage(spark: SparkSession, source_dir: str) -> DataFram
     return report.interval_coverage(forecast_all_slices(spark, source_dir), SLICE)
 
 
-def truck_forecast_from(stored_mart: DataFrame, calendar: DataFrame, spec: ForecastSpec = DECLARED) -> DataFrame:
+def truck_forecast_from(stored_mart: DataFrame, calendar: DataFrame, spec: ForecastSpec = STANDARD) -> DataFrame:
     """The application's forecast: daily truck sales from the stored mart, 365 days ahead."""
-    s = series.daily_series(stored_mart, "gsv_excluded_vat", TRUCK)
+    s = materialize(series.daily_series(stored_mart, "gsv_excluded_vat", TRUCK))
     models = _kept_models(fc.fit_models(s, [], calendar, spec))
     return fc.forecast(s, [], calendar, spec, models=models).drop("status")
 
 
-def truck_gsv_forecast(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def truck_gsv_forecast(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Refresh the stored mart, forecast truck sales and export the daily forecast as CSV."""
     ws = table_jobs.prepared_workspace(spark, source_dir, "truck_gsv_forecast")
     sources = [read_table(spark, source_dir, t) for t in ("pnl_fact", "key_account", "contact", "bd_account")]
@@ -153,7 +153,7 @@ def daily_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.anomalies(truck_gsv_forecast(spark, source_dir))
 
 
-def forecast_backtest(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def forecast_backtest(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Rolling-origin accuracy: fit before each cutoff, score the next 90 days.
 
     All cutoffs are fitted in one job: the series is copied once per cutoff
@@ -174,8 +174,8 @@ def forecast_backtest(spark: SparkSession, source_dir: str, spec: ForecastSpec =
 def forecast_preset_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtest accuracy of each seasonality preset on the truck series, side by side.
 
-    The declared preset (orders 100, prior scale 50) and the standard one
-    (orders 10 and 3, prior scale 10) answer which setting forecasts better.
+    The declared preset (orders 100, wide priors) and the standard one
+    (orders 10 and 3, higher harmonics held back) answer which setting forecasts better.
     """
     parts = [
         forecast_backtest(spark, source_dir, spec).withColumn("preset", F.lit(name))
@@ -187,10 +187,10 @@ def forecast_preset_comparison(spark: SparkSession, source_dir: str) -> DataFram
     return out.select("preset", "cutoff", "n_days", "actual", "predicted", "mape", "coverage")
 
 
-def holiday_effects(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def holiday_effects(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """Fitted effect in VND per day of each holiday that falls on an observed day."""
     calendar = _calendar(spark, source_dir)
-    s = _truck_series(spark, source_dir)
+    s = materialize(_truck_series(spark, source_dir))
     model = fc.fit_models(s, [], calendar, spec)
     effects = model.select(
         F.explode(F.arrays_zip("holiday_names", "holiday_effects")).alias("e"), "y_scale"
@@ -202,16 +202,16 @@ def holiday_effects(spark: SparkSession, source_dir: str, spec: ForecastSpec = D
     return days.join(effects, "holiday").select("holiday", "n_days", "effect")
 
 
-def month_to_date_vs_forecast(spark: SparkSession, source_dir: str, spec: ForecastSpec = DECLARED) -> DataFrame:
+def month_to_date_vs_forecast(spark: SparkSession, source_dir: str, spec: ForecastSpec = STANDARD) -> DataFrame:
     """December 2025 so far plus the forecast of its remaining days."""
     calendar = _calendar(spark, source_dir)
-    s = _truck_series(spark, source_dir).filter(F.col("ds") <= lit_date(MONTH_TO_DATE))
+    s = materialize(_truck_series(spark, source_dir).filter(F.col("ds") <= lit_date(MONTH_TO_DATE)))
     month_start = MONTH_TO_DATE.replace(day=1)
     month_end = dt.date(MONTH_TO_DATE.year + (MONTH_TO_DATE.month == 12), MONTH_TO_DATE.month % 12 + 1, 1) - dt.timedelta(days=1)
     actual = s.filter(F.col("ds") >= lit_date(month_start)).agg(F.sum("y").alias("actual_to_date"))
     models = fc.fit_models(s, [], calendar, spec)
-    rest = models.select(
-        F.explode(F.sequence(lit_date(MONTH_TO_DATE + dt.timedelta(days=1)), lit_date(month_end))).alias("ds")
+    rest = spark.range((month_end - MONTH_TO_DATE).days).select(
+        F.date_add(lit_date(MONTH_TO_DATE), F.col("id").cast("int") + 1).alias("ds")
     )
     scored = fc.score(models, rest, [], calendar, spec).agg(
         F.sum("forecast_value").alias("rest_forecast"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pnlcast import schemas
+from model_prediction import predict_scaled
 from pnlcast.config import STANDARD
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import model_fit as mf
@@ -76,7 +77,7 @@ def test_scoring_matches_numpy(spark, many, calendar):
 
     fit = mf.fit_series(day, pdf.y.to_numpy(), hol(day), STANDARD)
     sd = (pd.to_datetime(scored.ds) - pd.Timestamp("1970-01-01")).dt.days.to_numpy()
-    assert np.allclose(scored.forecast_value, mf.predict_scaled(fit, sd, hol(sd)), rtol=1e-6)
+    assert np.allclose(scored.forecast_value, predict_scaled(fit, sd, hol(sd)), rtol=1e-6)
 
 
 def test_single_series_and_frames(spark, many, calendar):

@@ -1,11 +1,13 @@
 """The per-series fit on planted series: it must recover what was put in."""
 
+import dataclasses
 import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
+from model_prediction import predict_scaled
 from pnlcast.config import DECLARED, STANDARD, Seasonality
 from pnlcast.operators import model_fit as mf
 
@@ -19,7 +21,7 @@ LNY_DAYS = {(d - dt.date(1970, 1, 1)).days for d in LNY}
 
 
 def predict(fit, days, holidays=None):
-    return mf.predict_scaled(fit, days, holidays or [None] * len(days))
+    return predict_scaled(fit, days, holidays or [None] * len(days))
 
 
 def seasons():
@@ -174,3 +176,29 @@ def test_lookup_tables_equal_direct_fourier_sum(preset):
         direct = b.design(probe) @ beta
         looked_up = vals[offset + np.mod(probe.astype(int), length)]
         assert np.allclose(direct, looked_up, atol=1e-8 * max(1.0, np.abs(direct).max()))
+
+
+def test_later_days_get_an_eighty_percent_band():
+    rng = np.random.default_rng(21)
+    y = seasons() + rng.standard_t(3, N) * 20
+    cut = N - 90
+    fit = mf.fit_series(DAYS[:cut], y[:cut], NO_HOLIDAYS[:cut], STANDARD)
+    spread = 1.2816 * np.sqrt(np.array(fit.ahead_variance[:90]))
+    resid = (y[cut:] - predict(fit, DAYS[cut:])) / fit.y_scale
+    inside = (-np.hypot(fit.ahead_lower, spread) <= resid) & (resid <= np.hypot(fit.ahead_upper, spread))
+    assert 0.7 <= inside.mean() <= 0.9
+
+
+def test_sparse_history_keeps_forecasts_in_range():
+    rng = np.random.default_rng(22)
+    day = np.sort(rng.choice(900, 25, replace=False)) + 19400
+    y = rng.lognormal(10, 1, 25)
+    fit = mf.fit_series(day, y, [None] * 25, STANDARD)
+    ahead = predict(fit, day[-1] + np.arange(1, 366))
+    assert np.abs(ahead).max() < 10 * y.max()
+
+
+def test_stopping_at_the_iteration_limit_is_reported():
+    y = seasons() + np.random.default_rng(23).normal(0, 20, N)
+    assert mf.fit_series(DAYS, y, NO_HOLIDAYS, STANDARD).converged
+    assert not mf.fit_series(DAYS, y, NO_HOLIDAYS, dataclasses.replace(STANDARD, max_iter=1)).converged
