@@ -7,16 +7,17 @@ once.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcast.config import DECLARED, PRESETS, REPORT_START, SNAPSHOT_PERIOD, STANDARD, ForecastSpec
+from pnlcast.config import DECLARED, PRESETS, REPORT_START, SNAPSHOT_PERIOD, STANDARD, ForecastSpec, ReportPeriod
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
-from pnlcast.plans import table_jobs
+from pnlcast.plans import mart_jobs, table_jobs
 from pnlcast.session import materialize, run_folder
 from pnlcast.sources.export import export_csv
 from pnlcast.sources.tables import read_table
@@ -105,6 +106,23 @@ def forecast_all_slices(spark: SparkSession, source_dir: str, spec: ForecastSpec
     return fc.forecast(slice_series(spark, source_dir), SLICE, _calendar(spark, source_dir), spec)
 
 
+def slice_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    measure: str = "gsv_excluded_vat",
+    where: dict[str, str] | None = None,
+    horizon: int = STANDARD.horizon_days,
+    period: ReportPeriod = PERIOD,
+) -> DataFrame:
+    """Daily forecast of one measure over the mart rows that ``where`` selects.
+
+    ``where`` maps mart columns to values; without it the whole business is one series.
+    """
+    daily = series.daily_series(mart_jobs.pnl_mart(spark, source_dir, period), measure, where)
+    spec = dataclasses.replace(STANDARD, horizon_days=horizon)
+    return fc.forecast(daily, [], _calendar(spark, source_dir), spec)
+
+
 SEGMENT = ["province", "service_type", "customer_type", "project"]
 
 

@@ -21,9 +21,11 @@ def _mart_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ...]:
     )
 
 
-def pnl_mart(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
-    """Daily P&L mart for the reporting period."""
-    return mart.pnl_mart(*_mart_inputs(spark, source_dir), period=period)
+def pnl_mart(
+    spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD, grain: str = "day"
+) -> DataFrame:
+    """P&L mart for the reporting period, by day unless another grain is asked for."""
+    return mart.pnl_mart(*_mart_inputs(spark, source_dir), period=period, grain=grain)
 
 
 def fact_enriched(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:

@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pnlcast import schemas
+from conftest import data_dir
 from model_prediction import predict_scaled
+from pnlcast import schemas
 from pnlcast.config import STANDARD
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import model_fit as mf
+from pnlcast.plans import mart_jobs
 
 START = dt.date(2023, 1, 1)
 
@@ -118,3 +120,25 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = set(capsys.readouterr().out.split())
     assert {"pnl_mart", "forecast_all_slices", "mart_incremental_refresh", "hot_customer_share"} <= listed
+
+
+def test_command_line_forecasts_a_chosen_slice(spark, tmp_path):
+    from pnlcast.__main__ import main
+
+    source = data_dir("sf0.001")
+    out = str(tmp_path / "forecast")
+    args = ["slice_forecast", source, "--measure", "stoppoint", "--where", "province=sgn", "--horizon", "90"]
+    assert main([*args, "--start", "2025-01-01", "--out", out]) == 0
+    daily = spark.read.parquet(out)
+    assert daily.filter("y IS NULL").count() == 90
+    assert daily.agg(F.min("date")).first()[0] >= dt.date(2025, 1, 1)
+    want = mart_jobs.pnl_mart(spark, source).filter("province = 'sgn' AND complete_date >= '2025-01-01'")
+    assert daily.agg(F.sum("y")).first()[0] == pytest.approx(want.agg(F.sum("stoppoint")).first()[0])
+
+
+def test_command_line_rejects_options_the_job_lacks(capsys):
+    from pnlcast.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["key_account_envelope", "/data/none", "--horizon", "90"])
+    assert "does not take horizon" in capsys.readouterr().err
