@@ -124,14 +124,9 @@ def fact_checks(
     return flagged.select(*FACT_COLUMNS, reasons.alias("reasons"))
 
 
-def split_valid_facts(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean facts, quarantined facts with reasons) from :func:`fact_checks`."""
-    failing = F.size("reasons") > 0
-    clean = checked.filter(~failing).select(*FACT_COLUMNS)
-    quarantined = checked.filter(failing).select(
-        "order_id", "complete_date", "user_id", "loaded_at", "reasons"
-    )
-    return clean, quarantined
+def quarantined_facts(checked: DataFrame) -> DataFrame:
+    """Facts that did not pass, with their reasons."""
+    return checked.filter(~F.col("passed")).select("order_id", "complete_date", "user_id", "loaded_at", "reasons")
 
 
 def fact_duplicate_rows(pnl_fact: DataFrame) -> DataFrame:

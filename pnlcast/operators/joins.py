@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension tables whose rows as JSON text take at most this many bytes are broadcast.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def size_checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
 
-    The count is one cheap job over a dimension table. Above the limit the
+    The size is one cheap job over a dimension table. Above the limit the
     frame is returned unmarked and Spark joins it by shuffle (adaptive
     execution may still broadcast it from runtime statistics).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    size = df.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
@@ -45,14 +46,13 @@ def salted_left_join(
     Rows of a key holding at least ``share`` of ``left`` are spread over
     ``buckets`` salts by a hash of the row itself (deterministic, so a
     recomputed task gets the same salt); the right-side rows of those keys
-    are copied once per salt. Other keys join unchanged. The result equals
-    the plain left join.
+    are copied once per salt. Rows with a NULL key, which match nothing, are
+    spread likewise. Other keys join unchanged. The result equals the plain
+    left join.
     """
     hot = hot_keys(left, left_key, share)
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], "left")
-    is_hot_left = F.col(left_key).isin(hot)
-    salt = F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(F.lit(0))
+    spread = F.col(left_key).isNull() | F.col(left_key).isin(hot)
+    salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(F.lit(0))
     l = left.withColumn("_salt", salt)
     salts = F.when(
         F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))

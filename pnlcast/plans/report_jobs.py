@@ -87,18 +87,15 @@ def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every fact: write passing rows to a clean table and failing rows,
-    with their reasons, to a quarantine table; returns the quarantine read back.
-
-    The checks run once: the checked facts are written, then split.
+    """Check every fact and store each once, under ``passed=true`` or, with the
+    reasons, under ``passed=false``; returns the quarantine read back.
     """
     root = run_folder(spark, "fact_validation")
     checked = audit.fact_checks(read_table(spark, source_dir, "pnl_fact"), read_table(spark, source_dir, "contact"), PERIOD)
-    checked.write.parquet(f"{root}/checked")
-    clean, quarantined = audit.split_valid_facts(spark.read.parquet(f"{root}/checked"))
-    clean.write.parquet(f"{root}/clean")
-    quarantined.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    checked = checked.withColumn("passed", F.size("reasons") == 0)
+    checked.write.partitionBy("passed").parquet(f"{root}/facts")
+    # The declared schema also reads a table without rows.
+    return audit.quarantined_facts(spark.read.schema(checked.schema).parquet(f"{root}/facts"))
 
 
 def fact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
