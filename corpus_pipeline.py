@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, source_dir) and returns the documents that stay,
-with all their columns; the last one returns token counts and fingerprints. Rows
-with a NULL doc_id pass every filter, because no decision can name them.
+with all their columns; the last one returns token counts and fingerprints. Every
+row is judged by its own text, also where rows repeat a doc_id. Rows with a NULL
+doc_id pass every filter.
 """
 
 from __future__ import annotations

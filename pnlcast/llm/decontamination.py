@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pnlcast.llm.row_numbers import named_texts, number_rows, without_rows
 from pnlcast.llm.scratch import Scratch, beside
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -133,6 +134,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents; rows with a NULL doc_id stay."""
-    dropped = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """``docs`` without contaminated rows, each judged by its own text; rows with a NULL doc_id stay."""
+    scratch = Scratch(docs.sparkSession, "uncontaminated")
+    rows = number_rows(docs, scratch)
+    return without_rows(rows, contamination(named_texts(rows), benchmark).where("contaminated").select(F.col("doc_id").alias("row")), scratch)

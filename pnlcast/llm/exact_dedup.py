@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pnlcast.llm.row_numbers import first_of_each_group, named_texts, number_rows
 from pnlcast.llm.scratch import Scratch, beside
 
 #: State on disk; without space set aside in advance, which costs megabytes per partition.
@@ -87,6 +88,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of equal texts; rows with a NULL doc_id stay."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """``docs`` with one row left of each group of equal texts, also where ids repeat; rows with a NULL doc_id stay."""
+    scratch = Scratch(docs.sparkSession, "distinct-texts")
+    rows = number_rows(docs, scratch)
+    groups = exact_duplicates(named_texts(rows)).where("group_size > 1").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return first_of_each_group(rows, groups, scratch)

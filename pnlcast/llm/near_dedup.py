@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pnlcast.llm.components import connected_components
 from pnlcast.llm.flat_text import GOLDEN, mix, row_slices, utf8_column, word_hashes, word_ngrams, words
+from pnlcast.llm.row_numbers import first_of_each_group, named_texts, number_rows
 from pnlcast.llm.scratch import Scratch
 
 #: Bands of signature values. Two sets with a similarity of 0.8 share no band
@@ -196,6 +197,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group; rows with a NULL doc_id stay."""
-    dropped = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """``docs`` with one row left of each group, also where ids repeat; rows with a NULL doc_id stay."""
+    scratch = Scratch(docs.sparkSession, "dissimilar-texts")
+    rows = number_rows(docs, scratch)
+    groups = near_duplicates(named_texts(rows), shingle_words, percent).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return first_of_each_group(rows, groups, scratch)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlcast.llm.flat_text import IS_SPACE, mix, row_slices, span_hashes, utf8_column
+from pnlcast.llm.row_numbers import named_texts, number_rows, without_rows
 from pnlcast.llm.scratch import Scratch
 
 #: Weights of the model; an n-gram's hash names its weight.
@@ -154,6 +155,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those the model rejects; rows with a NULL doc_id stay."""
-    rejected = score_documents(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    """``docs`` without rows whose own text the model rejects; rows with a NULL doc_id stay."""
+    scratch = Scratch(docs.sparkSession, "good-quality")
+    rows = number_rows(docs, scratch)
+    weights = train_quality_model(docs, labels.where(~held_out(F.col("doc_id"))), scratch)
+    return without_rows(rows, quality_scores(named_texts(rows), weights).where("score < 0.5").select(F.col("doc_id").alias("row")), scratch)

@@ -196,3 +196,25 @@ def test_quality_on_held_out_texts(spark):
 def test_regex_of_words_is_the_complement_of_the_separators():
     text = "".join(map(chr, range(300)))
     assert [w for w in re.split(decontamination.SEPARATORS, text) if w] == re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+
+
+def test_filters_judge_rows_that_repeat_an_id_one_by_one(spark):
+    long = " ".join(f"w{n}" for n in range(60))
+    item = " ".join(f"t{n}" for n in range(20))
+    rows = [(3, long), (3, long), (2, "other"), (2, long), (1, f"{long} end"), (1, "third"), (5, item), (5, "clean")]
+    frame = spark.createDataFrame([(i, text, "x", "y") for i, text in rows], SCHEMA)
+
+    def left(kept):
+        return sorted((row.doc_id, row.text) for row in kept.collect())
+
+    rest = [(1, "third"), (2, "other"), (5, "clean"), (5, item)]
+    assert left(exact_dedup.drop_exact_duplicates(frame)) == sorted([*rest, (1, f"{long} end"), (2, long)])
+    assert left(near_dedup.drop_near_duplicates(frame)) == sorted([*rest, (1, f"{long} end")])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(decontamination.drop_contaminated(frame, benchmark)) == sorted(row for row in rows if row != (5, item))
+
+    good, bad = "quiet words in a calm line", "LOUD!! WORDS!! IN!! A!! LINE!!"  # made-up prose, half of it shouted
+    labelled = [(i, good if i % 2 else bad, i % 2) for i in range(300)]
+    frame = spark.createDataFrame([*labelled, (1000, good, None), (1000, bad, None)], "doc_id long, text string, quality int")
+    kept = quality.drop_low_quality(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    assert left(kept.where("doc_id = 1000")) == [(1000, good)]
