@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,56 +15,64 @@ from pnlcast.llm.spans import match_spans
 #: lower-case words, one space apart.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Per label: a word that must be in the document, and a pattern of the license's name.
+
+def _short_forms(name: str, major: int, minor: str) -> dict[str, str]:
+    """Patterns of an abbreviated name with its version, as in GPL-3.0, GPL v3, GPLv3 and GPL3."""
+    spaced = rf"(?:gnu )?{name}(?: licen[cs]e)?(?: version| v)? v?{major}{minor}"
+    return {name: spaced} | {word: f"(?:gnu )?{word}{minor}" for word in (f"{name}v{major}", f"{name}{major}")}
+
+
+#: Per label: patterns of the license's name, each under a word that all its matches hold.
 LICENSES = {
-    "mit": ("mit", r"mit|x11 mit|expat mit"),
-    "apache-2": ("apache", r"apache(?: software)?(?: licen[cs]e)?(?: version)? 2(?: 0)?"),
-    "apache-1": ("apache", r"apache(?: software)?(?: licen[cs]e)?(?: version)? 1(?: [01])?"),
-    "gpl-3": ("gnu", r"gnu (?:gpl|general public licen[cs]e)(?: version| v)? 3(?: 0)?"),
-    "gpl-2": ("gnu", r"gnu (?:gpl|general public licen[cs]e)(?: version| v)? 2(?: 0)?"),
-    "gpl": ("gnu", r"gnu (?:gpl|general public licen[cs]e)"),
-    "lgpl-3": ("gnu", r"gnu (?:lgpl|lesser general public licen[cs]e)(?: version| v)? 3(?: 0)?"),
-    "lgpl-2.1": ("gnu", r"gnu (?:lgpl|lesser general public licen[cs]e)(?: version| v)? 2 1"),
-    "lgpl": ("gnu", r"gnu (?:lgpl|lesser general public licen[cs]e)"),
-    "agpl-3": ("affero", r"(?:gnu )?affero general public licen[cs]e(?: version| v)? 3(?: 0)?"),
-    "gfdl": ("gnu", r"gnu free documentation licen[cs]e"),
-    "bsd-2": ("bsd", r"(?:2|two) clause bsd|bsd 2 clause|simplified bsd|freebsd"),
-    "bsd-3": ("bsd", r"(?:3|three) clause bsd|bsd 3 clause|new bsd|modified bsd"),
-    "bsd-4": ("bsd", r"(?:4|four) clause bsd|bsd 4 clause|original bsd"),
-    "bsd-0": ("bsd", r"(?:0|zero) clause bsd|0bsd"),
-    "mpl-2": ("mozilla", r"mozilla public licen[cs]e(?: version| v)? 2(?: 0)?"),
-    "mpl-1.1": ("mozilla", r"mozilla public licen[cs]e(?: version| v)? 1 1"),
-    "epl-2": ("eclipse", r"eclipse public licen[cs]e(?: version| v)? 2(?: 0)?"),
-    "epl-1": ("eclipse", r"eclipse public licen[cs]e(?: version| v)? 1(?: 0)?"),
-    "eupl": ("european", r"european union public licen[cs]e"),
-    "cddl": ("cddl", r"common development and distribution licen[cs]e|cddl"),
-    "cpl": ("common", r"common public licen[cs]e"),
-    "isc": ("isc", r"isc"),
-    "zlib": ("zlib", r"zlib(?: libpng)?"),
-    "boost": ("boost", r"boost software"),
-    "artistic-2": ("artistic", r"artistic(?: licen[cs]e)? 2(?: 0)?"),
-    "artistic": ("artistic", r"artistic"),
-    "python": ("python", r"python software foundation|psf"),
-    "php": ("php", r"php"),
-    "postgresql": ("postgresql", r"postgresql"),
-    "openssl": ("openssl", r"openssl"),
-    "unlicense": ("unlicense", r"unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "ofl": ("sil", r"sil open font"),
-    "odbl": ("database", r"open(?: data commons)?(?: open)? database"),
-    "ms-pl": ("microsoft", r"microsoft public"),
-    "cc0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    "cc-by": ("cc", r"cc by(?! nc| sa| nd)"),
-    "cc-by-sa": ("cc", r"cc by sa"),
-    "cc-by-nd": ("cc", r"cc by nd"),
-    "cc-by-nc": ("cc", r"cc by nc(?! sa| nd)"),
-    "cc-by-nc-sa": ("cc", r"cc by nc sa"),
-    "cc-by-nc-nd": ("cc", r"cc by nc nd"),
-    "cc-attribution": ("creative", r"creative commons attribution(?! non| share| no)"),
-    "cc-attribution-sharealike": ("creative", r"creative commons attribution share ?alike"),
-    "cc-attribution-noncommercial": ("creative", r"creative commons attribution non ?commercial"),
-    "public-domain": ("domain", r"public domain"),
-    "all-rights-reserved": ("reserved", r"all rights reserved"),
+    "mit": {"mit": r"mit|x11 mit|expat mit"},
+    "apache-2": {"apache": r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? v?2(?: 0)?"},
+    "apache-1": {"apache": r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? v?1(?: [01])?"},
+    "gpl-3": {"gnu": r"gnu (?:gpl|general public licen[cs]e)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?3(?: 0)?", **_short_forms("gpl", 3, "(?: 0)?")},
+    "gpl-2": {"gnu": r"gnu (?:gpl|general public licen[cs]e)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?2(?: 0)?", **_short_forms("gpl", 2, "(?: 0)?")},
+    "gpl": {"gnu": r"gnu (?:gpl|general public licen[cs]e)", "gpl": "gpl"},
+    "lgpl-3": {"gnu": r"gnu (?:lgpl|lesser general public licen[cs]e)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?3(?: 0)?", **_short_forms("lgpl", 3, "(?: 0)?")},
+    "lgpl-2.1": {"gnu": r"gnu (?:lgpl|lesser general public licen[cs]e)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?2 1", **_short_forms("lgpl", 2, " 1")},
+    "lgpl": {"gnu": r"gnu (?:lgpl|lesser general public licen[cs]e)", "lgpl": "lgpl", "lgplv2": "lgplv2"},
+    "agpl-3": {"affero": r"(?:gnu )?affero general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?3(?: 0)?", **_short_forms("agpl", 3, "(?: 0)?")},
+    "agpl": {"affero": r"(?:gnu )?affero general public licen[cs]e", "agpl": "agpl"},
+    "gfdl": {"gnu": r"gnu free documentation licen[cs]e", "gfdl": "gfdl"},
+    "bsd-2": {"bsd": r"(?:2|two) clause bsd|bsd 2 clause|simplified bsd|freebsd"},
+    "bsd-3": {"bsd": r"(?:3|three) clause bsd|bsd 3 clause|new bsd|modified bsd"},
+    "bsd-4": {"bsd": r"(?:4|four) clause bsd|bsd 4 clause|original bsd"},
+    "bsd-0": {"bsd": r"(?:0|zero) clause bsd|0bsd"},
+    "mpl-2": {"mozilla": r"mozilla public licen[cs]e(?: version| v)? v?2(?: 0)?", **_short_forms("mpl", 2, "(?: 0)?")},
+    "mpl-1.1": {"mozilla": r"mozilla public licen[cs]e(?: version| v)? v?1 1", **_short_forms("mpl", 1, " 1")},
+    "epl-2": {"eclipse": r"eclipse public licen[cs]e(?: version| v)? v?2(?: 0)?", **_short_forms("epl", 2, "(?: 0)?")},
+    "epl-1": {"eclipse": r"eclipse public licen[cs]e(?: version| v)? v?1(?: 0)?", **_short_forms("epl", 1, "(?: 0)?")},
+    "eupl": {"european": r"european union public licen[cs]e", "eupl": "eupl"},
+    "cddl": {"cddl": r"common development and distribution licen[cs]e|cddl"},
+    "cpl": {"common": r"common public licen[cs]e", "cpl": "cpl 1 0"},
+    "isc": {"isc": r"isc"},
+    "zlib": {"zlib": r"zlib(?: libpng)?"},
+    "boost": {"boost": r"boost software", "bsl": "bsl 1 0"},
+    "artistic-2": {"artistic": r"artistic(?: licen[cs]e)? 2(?: 0)?"},
+    "artistic": {"artistic": r"artistic"},
+    "python": {"python": r"python software foundation|psf"},
+    "php": {"php": r"php"},
+    "postgresql": {"postgresql": r"postgresql"},
+    "openssl": {"openssl": r"openssl"},
+    "unlicense": {"unlicense": r"unlicense"},
+    "wtfpl": {"wtfpl": r"wtfpl"},
+    "ofl": {"sil": r"sil open font", "ofl": "ofl 1 [01]"},
+    "odbl": {"database": r"open(?: data commons)?(?: open)? database", "odbl": "odbl"},
+    "ms-pl": {"microsoft": r"microsoft public", "pl": "ms pl"},
+    "cc0": {"cc0": r"cc0(?: 1 0)?(?: universal)?"},
+    "cc-by": {"cc": r"cc by(?! nc| sa| nd)"},
+    "cc-by-sa": {"cc": r"cc by sa"},
+    "cc-by-nd": {"cc": r"cc by nd"},
+    "cc-by-nc": {"cc": r"cc by nc(?! sa| nd)"},
+    "cc-by-nc-sa": {"cc": r"cc by nc sa"},
+    "cc-by-nc-nd": {"cc": r"cc by nc nd"},
+    "cc-attribution": {"creative": r"creative commons attribution(?! non| share| no)"},
+    "cc-attribution-sharealike": {"creative": r"creative commons attribution share ?alike"},
+    "cc-attribution-noncommercial": {"creative": r"creative commons attribution non ?commercial"},
+    "public-domain": {"domain": r"public domain"},
+    "all-rights-reserved": {"reserved": r"all rights reserved"},
 }
 #: Names that also have other meanings count only with words around them that speak of a license.
 AMBIGUOUS = ("mit", "isc", "zlib", "boost", "artistic", "python", "php", "postgresql", "openssl", "odbl", "public-domain")
@@ -79,14 +89,14 @@ SIGNATURES = (
 
 
 def rules(spark: SparkSession) -> DataFrame:
-    """All rules (keyword, clue, label, priority, confidence, base, pattern), about 250 rows."""
+    """All rules (keyword, clue, label, priority, confidence, base, pattern), about 450 rows."""
     whole = "(?<![^ ])(?:{})(?![^ ])"
     rows = []
     for phrase, label in BASE_PHRASES.items():
-        keyword = next(keyword for keyword, _ in LICENSES.values() if keyword in phrase.split(" "))
+        keyword = next(keyword for names in LICENSES.values() for keyword in names if keyword in phrase.split(" "))
         rows.append((keyword, phrase, label, 0, 1.0, True, whole.format(phrase)))
-    for label, (keyword, name) in LICENSES.items():
-        for priority, confidence, clue, text, clear in SIGNATURES:
+    for label, names in LICENSES.items():
+        for (keyword, name), (priority, confidence, clue, text, clear) in product(names.items(), SIGNATURES):
             if clear or label not in AMBIGUOUS:
                 rows.append((keyword, clue, label, priority, confidence, False, whole.format(text.format(name))))
     fields = ("keyword", "clue", "label", "priority", "confidence", "base", "pattern")
@@ -97,9 +107,10 @@ def rules(spark: SparkSession) -> DataFrame:
 def _may_hold_notice(text: Column) -> Column:
     """A quick look at the raw text: without these letters no rule can match."""
     text = F.lower(text)
-    names = {keyword for label, (keyword, _) in LICENSES.items() if label not in AMBIGUOUS} - {"cc"}
-    held = text.rlike("cc[^a-z0-9]+by")
-    for part in sorted(names | {"licen", "spdx"}):
+    names = {keyword for label, names in LICENSES.items() if label not in AMBIGUOUS for keyword in names} - {"cc"}
+    short = {name for name in names if len(name) < 5}  # these are also parts of common words
+    held = text.rlike("cc[^a-z0-9]+by") | text.rlike(f"(?<![a-z0-9])(?:{'|'.join(sorted(short))})(?![a-z0-9])")
+    for part in sorted((names - short) | {"licen", "spdx"}):
         held = held | text.contains(part)
     return held | text.rlike(r"ed[^a-z0-9]+under")
 
@@ -127,7 +138,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "licenses")
     known = rules(docs.sparkSession)
-    keywords = sorted({keyword for keyword, _ in LICENSES.values()})
+    keywords = sorted({keyword for names in LICENSES.values() for keyword in names})
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_words().alias("words"), _may_hold_notice(F.coalesce("text", F.lit(""))).alias("gated"))
     normalised = F.when(F.col("gated"), lowered(F.concat_ws(" ", "words")))
     scanned = scratch.store(words.select("doc_id", F.size("words").cast("long").alias("n_words"), normalised.alias("notice")), "scanned")

@@ -218,3 +218,29 @@ def test_filters_judge_rows_that_repeat_an_id_one_by_one(spark):
     frame = spark.createDataFrame([*labelled, (1000, good, None), (1000, bad, None)], "doc_id long, text string, quality int")
     kept = quality.drop_low_quality(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
     assert left(kept.where("doc_id = 1000")) == [(1000, good)]
+
+
+
+SPDX_IDS = {
+    "mit": "MIT", "apache-2": "Apache-2.0", "apache-1": "Apache-1.1", "gpl-3": "GPL-3.0-only", "gpl-2": "GPL-2.0-or-later", "lgpl-3": "LGPL-3.0-only", "lgpl-2.1": "LGPL-2.1-or-later",
+    "agpl-3": "AGPL-3.0-only", "gfdl": "GFDL-1.3-only", "bsd-2": "BSD-2-Clause", "bsd-3": "BSD-3-Clause", "bsd-4": "BSD-4-Clause", "mpl-2": "MPL-2.0", "mpl-1.1": "MPL-1.1", "epl-2": "EPL-2.0",
+    "epl-1": "EPL-1.0", "eupl": "EUPL-1.2", "cddl": "CDDL-1.0", "cpl": "CPL-1.0", "isc": "ISC", "zlib": "Zlib", "boost": "BSL-1.0", "artistic-2": "Artistic-2.0", "php": "PHP-3.01",
+    "postgresql": "PostgreSQL", "openssl": "OpenSSL", "unlicense": "Unlicense", "wtfpl": "WTFPL", "ofl": "OFL-1.1", "odbl": "ODbL-1.0", "ms-pl": "MS-PL", "cc0": "CC0-1.0", "cc-by": "CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nd": "CC-BY-ND-4.0", "cc-by-nc-sa": "CC-BY-NC-SA-4.0", "cc-by-nc-nd": "CC-BY-NC-ND-4.0",
+}
+NOTICES = [
+    ("Licensed under the GPLv3", "gpl-3"), ("released under the GNU GPLv2", "gpl-2"), ("GNU GPL v3", "gpl-3"), ("under the terms of the GPL", "gpl"), ("the LGPL", "lgpl"), ("All rights reserved.", "all-rights-reserved"), ("LGPL-2.1-or-later", "lgpl-2.1"), ("LGPLv2.1+", "lgpl-2.1"),
+    ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gpl-3"), ("GNU Lesser General Public License v3.0", "lgpl-3"), ("the AGPL", "agpl"),
+    ("MPL-2.0", "mpl-2"), ("Mozilla Public License, v. 2.0", "mpl-2"), ("EPL 2.0", "epl-2"), ("a simple example to replace", ""),
+    ("Creative Commons Attribution 4.0", "cc-attribution"), ("Creative Commons Attribution-ShareAlike", "cc-attribution-sharealike"), ("Creative Commons Attribution-NonCommercial", "cc-attribution-noncommercial"),
+    ("dual Artistic License", "artistic"), ("Python Software Foundation License", "python"), ("released under public domain", "public-domain"), ("Zero-Clause BSD", "bsd-0"),
+]
+
+
+def test_short_names_and_identifiers_of_licenses(spark):
+    notices = [(f"SPDX-License-Identifier: {name}", label) for label, name in SPDX_IDS.items()] + NOTICES
+    found = by_id(license_scan.scan_licenses(docs(spark, [text for text, _ in notices])))
+    # the base phrase "cc by nc" counts wherever it stands
+    expected = [(text, f"cc-by-nc,{label}" if label.startswith("cc-by-nc-") else label) for text, label in notices]
+    assert [(text, found[i].labels) for i, (text, _) in enumerate(notices)] == expected
+    assert {*SPDX_IDS, *(label for _, label in NOTICES), "cc-by-nc", ""} == {*license_scan.LICENSES, ""}
