@@ -36,23 +36,23 @@ LICENSES = {
     "agpl-3": {"affero": r"(?:gnu )?affero general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?3(?: 0)?", **_short_forms("agpl", 3, "(?: 0)?")},
     "agpl": {"affero": r"(?:gnu )?affero general public licen[cs]e", "agpl": "agpl"},
     "gfdl": {"gnu": r"gnu free documentation licen[cs]e", "gfdl": "gfdl"},
-    "bsd-2": {"bsd": r"(?:2|two) clause bsd|bsd 2 clause|simplified bsd|freebsd"},
+    "bsd-2": {"bsd": r"(?:2|two) clause bsd|bsd 2 clause|simplified bsd", "freebsd": r"freebsd licen[cs]e"},
     "bsd-3": {"bsd": r"(?:3|three) clause bsd|bsd 3 clause|new bsd|modified bsd"},
     "bsd-4": {"bsd": r"(?:4|four) clause bsd|bsd 4 clause|original bsd"},
-    "bsd-0": {"bsd": r"(?:0|zero) clause bsd|0bsd"},
+    "bsd-0": {"bsd": r"(?:0|zero) clause bsd", "0bsd": "0bsd"},
     "mpl-2": {"mozilla": r"mozilla public licen[cs]e(?: version| v)? v?2(?: 0)?", **_short_forms("mpl", 2, "(?: 0)?")},
     "mpl-1.1": {"mozilla": r"mozilla public licen[cs]e(?: version| v)? v?1 1", **_short_forms("mpl", 1, " 1")},
     "epl-2": {"eclipse": r"eclipse public licen[cs]e(?: version| v)? v?2(?: 0)?", **_short_forms("epl", 2, "(?: 0)?")},
     "epl-1": {"eclipse": r"eclipse public licen[cs]e(?: version| v)? v?1(?: 0)?", **_short_forms("epl", 1, "(?: 0)?")},
     "eupl": {"european": r"european union public licen[cs]e", "eupl": "eupl"},
-    "cddl": {"cddl": r"common development and distribution licen[cs]e|cddl"},
+    "cddl": {"distribution": r"common development and distribution licen[cs]e", "cddl": "cddl"},
     "cpl": {"common": r"common public licen[cs]e", "cpl": "cpl 1 0"},
     "isc": {"isc": r"isc"},
     "zlib": {"zlib": r"zlib(?: libpng)?"},
     "boost": {"boost": r"boost software", "bsl": "bsl 1 0"},
     "artistic-2": {"artistic": r"artistic(?: licen[cs]e)? 2(?: 0)?"},
     "artistic": {"artistic": r"artistic"},
-    "python": {"python": r"python software foundation|psf"},
+    "python": {"python": r"python software foundation", "psf": "psf"},
     "php": {"php": r"php"},
     "postgresql": {"postgresql": r"postgresql"},
     "openssl": {"openssl": r"openssl"},

@@ -244,3 +244,16 @@ def test_short_names_and_identifiers_of_licenses(spark):
     expected = [(text, f"cc-by-nc,{label}" if label.startswith("cc-by-nc-") else label) for text, label in notices]
     assert [(text, found[i].labels) for i, (text, _) in enumerate(notices)] == expected
     assert {*SPDX_IDS, *(label for _, label in NOTICES), "cc-by-nc", ""} == {*license_scan.LICENSES, ""}
+
+
+
+def test_keywords_lose_no_match_of_their_rules(spark):
+    notices = ["Common Development and Distribution License", "FreeBSD license", "0BSD", "PSF license", *(f"under {name} license" for name in SPDX_IDS.values()), *(text for text, _ in NOTICES)]
+    found = by_id(license_scan.scan_licenses(docs(spark, notices)))
+    assert [found[i].labels for i in range(4)] == ["cddl", "bsd-2", "bsd-0", "python"]
+    rules = license_scan.rules(spark).collect()
+    for i, text in enumerate(notices):
+        words = " ".join(re.findall("[a-z0-9]+", text.lower()))
+        matching = [rule for rule in rules if re.search(rule.pattern, words)]
+        assert all(rule.keyword in words.split() and rule.clue in words for rule in matching)
+        assert bool(matching) == bool(found[i].labels)
