@@ -100,17 +100,18 @@ def write_archives(pages: DataFrame, scratch: Scratch) -> DataFrame:
     page_id is a response and the others are revisits that name it. NULL html is
     an empty payload, a NULL url leaves its header out, and a page with a NULL
     page_id is always a response. Rows that repeat a page_id are stored one by
-    one, with the same type. An empty table gives an empty index.
+    one, each as its own payload asks; the digest of a revisit tells which of
+    them it means. An empty table gives an empty index.
     """
     html = F.coalesce("html", F.lit(""))
-    own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    payloads = own.where("page_id is not null").select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"))
+    own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha2(html, 256).alias("digest"))
+    payloads = own.where("page_id is not null").select("page_id", "digest", F.octet_length(html).alias("size"))
     payloads = scratch.store(payloads.where(f"size >= {REVISIT_BYTES}").select("page_id", "digest"), "payloads")
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last")
-    revisits = payloads.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = payloads.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     scratch.make("archives")
-    # pages spread evenly by their ids, whatever their payloads
-    records = own.join(revisits.hint("merge"), "page_id", "left")
+    # pages spread evenly by their ids and payloads, also where one of the two repeats
+    records = own.join(revisits.hint("merge"), ["page_id", "digest"], "left")
     return scratch.store(records.mapInPandas(partial(_write, folder=scratch.path("archives")), INDEX), "index")
 
 

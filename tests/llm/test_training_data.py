@@ -257,3 +257,12 @@ def test_keywords_lose_no_match_of_their_rules(spark):
         matching = [rule for rule in rules if re.search(rule.pattern, words)]
         assert all(rule.keyword in words.split() and rule.clue in words for rule in matching)
         assert bool(matching) == bool(found[i].labels)
+
+
+
+def test_only_copied_payloads_become_revisits(spark):
+    one, two, own = "a" * 200, "b" * 200, "c" * 200
+    pages = spark.createDataFrame([(1, "u", one), (2, "u", two), (5, "u", one), (5, "u", own), (6, "u", one), (6, "u", two)], "page_id long, url string, html string")
+    names = {hashlib.sha256(text.encode()).hexdigest(): text[0] for text in (one, two, own)}
+    found = sorted((row.page_id, names[row.payload_digest], row.refers_to or 0) for row in web_archive.archive_pages(pages).collect())
+    assert found == [(1, "a", 0), (2, "b", 0), (5, "a", 1), (5, "c", 0), (6, "a", 1), (6, "b", 2)]
