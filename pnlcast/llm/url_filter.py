@@ -94,8 +94,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
 
     The classifier is multinomial naive Bayes over the words of host and path.
     Names are first cut into words by a unigram model counted over the text of
-    all pages. It learns from pages that a rule decides and from hosts with an
-    unwanted word; all other pages stand for ordinary ones, since most are. NULL
+    all pages. It learns from pages that no rule decides, since a rule speaks of a
+    place and not of the words in its name: hosts with an unwanted word are
+    examples of blocked pages, all others of ordinary ones, since most are. NULL
     URLs and those without '://' have an empty host and path and get the verdict
     of the more frequent class. Rows that repeat a page_id are judged one by one.
     """
@@ -109,10 +110,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     named = parts.select(F.explode("names").alias("name")).distinct()
     segments = scratch.store(segment_names(named, scratch.store(word_counts(pages), "word-counts")), "segments")
 
-    # examples: pages decided by a rule, hosts that hold an unwanted word, and all others as ordinary pages
+    # examples, without pages decided by a rule: hosts that hold an unwanted word, and all others as ordinary pages
     host_names = parts.select("host", F.explode(F.array_remove(F.split("host", "[^a-z]+"), "")).alias("name")).distinct()
     marked = host_names.join(segments, "name").where(F.arrays_overlap("words", F.array(*map(F.lit, unwanted))) | F.col("name").isin(*unwanted)).select("host", F.lit("block").alias("marked")).distinct()
-    examples = parts.join(marked, "host", "left").select("names", F.coalesce("verdict", "marked", F.lit("allow")).alias("side"))
+    examples = parts.where("verdict is null").join(marked, "host", "left").select("names", F.coalesce("marked", F.lit("allow")).alias("side"))
     examples = scratch.store(examples, "examples")
     pages_of = {row["side"]: row["count"] for row in examples.groupBy("side").count().collect()}
     prior = math.log((pages_of.get("block", 0) + 1) / (pages_of.get("allow", 0) + 1))
@@ -121,7 +122,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     by_word = by_name.join(segments, "name").select(F.explode("words").alias("word"), "block", "allow").groupBy("word").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
     by_word = scratch.store(by_word, "class-counts")
     size, blocked, allowed = by_word.agg(F.count("*"), F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum("allow"), F.lit(0))).first()
-    weight = F.log((F.col("block") + 1) / (blocked + size + 1)) - F.log((F.col("allow") + 1) / (allowed + size + 1))
+    # smoothed towards a word's share of all examples: a rare word says nothing, however few pages one class has
+    usual = size * (F.col("block") + F.col("allow")) / max(blocked + allowed, 1)
+    weight = F.log((F.col("block") + usual) / (blocked + size)) - F.log((F.col("allow") + usual) / (allowed + size))
     words = segments.select("name", F.explode("words").alias("word")).join(by_word.select("word", weight.alias("weight")), "word")
     weights = scratch.store(words.groupBy("name").agg(F.sum("weight").alias("weight")), "weights")
 

@@ -266,3 +266,11 @@ def test_only_copied_payloads_become_revisits(spark):
     names = {hashlib.sha256(text.encode()).hexdigest(): text[0] for text in (one, two, own)}
     found = sorted((row.page_id, names[row.payload_digest], row.refers_to or 0) for row in web_archive.archive_pages(pages).collect())
     assert found == [(1, "a", 0), (2, "b", 0), (5, "a", 1), (5, "c", 0), (6, "a", 1), (6, "b", 2)]
+
+
+
+def test_rules_for_places_do_not_spread_to_other_places(spark):
+    urls = [f"http://s{i}.com/de/{i}" for i in range(60)] + [f"http://example.org/es/{i}" for i in range(60)] + [f"http://s{i}.net/en/{i}" for i in range(60)] + ["http://m.com/es/1"]
+    pages = spark.createDataFrame([(i, url, "<p>page</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    found = by_id(url_filter.filter_urls(pages, [("com/de/", "block"), ("example.org/es/", "block")]))
+    assert (found[0].verdict, found[60].verdict, found[180].rule, found[180].verdict) == ("block", "block", None, "allow")
