@@ -34,10 +34,17 @@ PATTERNS = {
 #: What a text must hold for a pattern to be tried.
 CLUES = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 
-#: Spans that may be personal: telephone numbers without a country code, and long codes with digits.
-CANDIDATE = r"(?<![A-Za-z0-9])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])|(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,64}(?![A-Za-z0-9]))"
+#: Spans that may be personal wherever they stand: telephone numbers without a country code, and long codes with digits.
+CANDIDATE = r"(?<![A-Za-z0-9])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])|(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}+)"
+#: Letters and digits from which a code is a candidate wherever it stands.
+CODE_LETTERS = 16
+#: Words whose value after '=' or ':' is a candidate in any form and length.
+CREDENTIAL_CUES = ("password", "passwd", "pwd", "token", "secret", "key", "login")
+NAMED = rf"(?i)(?<![a-z0-9])(?:{'|'.join(CREDENTIAL_CUES)})[\"']?\s*[=:]"
+#: Such a word with its value: in quotes, or up to white space or a quote, without punctuation at its end.
+ASSIGNED = rf"{NAMED}\s*+(?!{NAMED})(?:\"[^\"\n]+\"|'[^'\n]+'|[\"']?[^\s\"']*[^\s\"'.,;:)\]}}])"
 #: Cue words right before a span that speak for personal data, or for other numbers.
-PERSONAL_CUES = ("password", "passwd", "pwd", "token", "secret", "key", "login", "phone", "tel", "mobile", "call", "fax", "contact", "account")
+PERSONAL_CUES = (*CREDENTIAL_CUES, "phone", "tel", "mobile", "call", "fax", "contact", "account")
 OTHER_CUES = ("isbn", "doi", "version", "revision", "commit", "sha", "sha1", "md5", "checksum", "page", "figure", "build", "id")
 LABELERS = ("shape", "cue", "assigned", "mixed", "telephone")
 EM_ROUNDS = 50
@@ -74,17 +81,45 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
+def _assigned_values(text: Column) -> Column:
+    """Spans of the values that follow a credential's name."""
+
+    def value(span: Column) -> Column:
+        name = F.regexp_extract(span["found"], "^[^=:]*[=:]\\s*[\"']?", 0)
+        rest = F.regexp_replace(F.substring(span["found"], F.length(name) + 1, F.length(span["found"])), "[\"']$", "")
+        start = span["start"] + F.length(name)
+        return F.struct(start.alias("start"), (start + F.length(rest)).alias("end"), rest.alias("found"))
+
+    return F.when(text.rlike(NAMED), F.transform(match_spans(text, ASSIGNED), value))
+
+
+def _free_candidates(base: Column, codes: Column, values: Column) -> Column:
+    """Candidates that overlap neither fixed spans nor each other; a value goes before the codes inside it."""
+
+    def inside(code: Column, value: Column) -> Column:
+        return (value["start"] <= code["start"]) & (code["end"] <= value["end"]) & (code["end"] - code["start"] < value["end"] - value["start"])
+
+    whole = F.filter(values, lambda value: ~F.exists(base, lambda span: _overlap(span, value)) & ~F.exists(codes, lambda code: _overlap(code, value) & ~inside(code, value)))
+    rest = F.filter(codes, lambda code: ~F.exists(base, lambda span: _overlap(span, code)) & ~F.exists(whole, lambda value: _overlap(value, code)))
+    return F.concat(rest, whole)
+
+
 def _votes(found: Column, before: Column) -> dict[str, Column]:
     """1 for personal data, 0 against it, -1 for no opinion."""
-    telephone = found.rlike("^[(]?[0-9]{3}[)]?[ .-]")
+    telephone = found.rlike("^[(]?[0-9]{3}[)]?[ .-][0-9]{3}[ .-][0-9]{4}$")
+    short = (F.length(found) < CODE_LETTERS) & ~telephone  # passwords have no shape of their own
     cue = F.lower(F.regexp_extract(before, r"([A-Za-z0-9]+)[^A-Za-z0-9]*$", 1))
     yes, no, silent = F.lit(1), F.lit(0), F.lit(-1)
     mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     return {
-        "shape": F.when(found.rlike("^(?:AKIA[A-Z0-9]{16}|[0-9a-f]{18}|[0-9a-f]{40})$") | telephone, yes).otherwise(no),
+        "shape": F.when(found.rlike("^(?:AKIA[A-Z0-9]{16}|[0-9a-f]{18}|[0-9a-f]{40})$") | telephone, yes).when(short, silent).otherwise(no),
         "cue": F.when(cue.isin(*PERSONAL_CUES), yes).when(cue.isin(*OTHER_CUES), no).otherwise(silent),
         "assigned": F.when(before.rlike(r"[=:]\s*[\"']?$"), yes).otherwise(silent),
-        "mixed": F.when(telephone, silent).when(mixed & (F.length(F.regexp_replace(found, "[^0-9]", "")) >= 3), yes).otherwise(no),
+        "mixed": F.when(telephone, silent).when(short & found.rlike("[^A-Za-z]"), yes).when(mixed & (F.length(F.regexp_replace(found, "[^0-9]", "")) >= 3), yes).otherwise(no),
         "telephone": F.when(telephone, yes).otherwise(silent),
     }
 
@@ -145,14 +180,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     text = F.coalesce("text", F.lit(""))
-    candidates = F.when(text.rlike("[0-9]"), match_spans(text, CANDIDATE))
-    around = F.transform(candidates, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["found"].alias("found"), F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24))).alias("before")))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), base_spans(text).alias("base"), around.alias("candidates"))
+
+    def around(spans: Column) -> Column:
+        before = lambda span: F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
+        listed = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["found"].alias("found"), before(span).alias("before")))
+        return F.coalesce(listed, F.array().cast("array<struct<start:int,end:int,found:string,before:string>>"))
+
+    codes = F.when(text.rlike("[0-9]"), match_spans(text, CANDIDATE))
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), base_spans(text).alias("base"), around(codes).alias("codes"), around(_assigned_values(text)).alias("values"))
     found = scratch.store(found, "found")
 
-    free = found.select("doc_id", "base", F.explode("candidates").alias("span")).where(
-        ~F.exists("base", lambda base: (base["start"] < F.col("span.end")) & (F.col("span.start") < base["end"]))
-    )
+    free = found.select("doc_id", F.explode(_free_candidates(F.col("base"), F.col("codes"), F.col("values"))).alias("span"))
     judged = _classified(free.select("doc_id", "span.*").where("doc_id is not null").distinct(), scratch).where(F.col("probability") >= REPORTED)
     kind = F.when(F.col("telephone") == 1, "phone").otherwise("secret")
     rank = F.when(F.col("telephone") == 1, KINDS.index("phone")).otherwise(KINDS.index("secret"))

@@ -274,3 +274,14 @@ def test_rules_for_places_do_not_spread_to_other_places(spark):
     pages = spark.createDataFrame([(i, url, "<p>page</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
     found = by_id(url_filter.filter_urls(pages, [("com/de/", "block"), ("example.org/es/", "block")]))
     assert (found[0].verdict, found[60].verdict, found[180].rule, found[180].verdict) == ("block", "block", None, "allow")
+
+
+
+def test_long_keys_and_short_passwords_are_found(spark):
+    # made-up credentials among made-up book numbers
+    hexes = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(40)]
+    texts = [f'token = "{x[:40]}" and more' for x in hexes] + [f"isbn {9781000000000000 + i} in print" for i in range(40)]
+    secrets = [("key = ", hexes[0]), ("my password: ", "hunter2"), ('{"pwd": "', "b4 c$d"), ("Login:\nPassword=", "x-Y9!z")]
+    found = by_id(personal_data.personal_data(docs(spark, [*texts, *(f'{before}{value}" end' for before, value in secrets)])))
+    assert found[0].spans == "secret:9:49" and found[40].spans == ""
+    assert [found[80 + i].spans for i in range(len(secrets))] == [f"secret:{len(before)}:{len(before) + len(value)}" for before, value in secrets]
