@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,8 +101,10 @@ def rules(spark: SparkSession) -> DataFrame:
             if clear or label not in AMBIGUOUS:
                 rows.append((keyword, clue, label, priority, confidence, False, whole.format(text.format(name))))
     fields = ("keyword", "clue", "label", "priority", "confidence", "base", "pattern")
-    listed = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(fields, row, strict=True))) for row in rows))
-    return spark.range(1).select(F.explode(listed).alias("rule")).select("rule.*")
+    # one literal: thousands of them would take longer to plan than the scan of a small table
+    listed = json.dumps([dict(zip(fields, row, strict=True)) for row in rows])
+    kinds = "array<struct<keyword:string,clue:string,label:string,priority:int,confidence:double,base:boolean,pattern:string>>"
+    return spark.range(1).select(F.explode(F.from_json(F.lit(listed), kinds)).alias("rule")).select("rule.*")
 
 
 def _may_hold_notice(text: Column) -> Column:
