@@ -30,6 +30,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTES = np.arange(256)
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(_BYTES, [32, 9, 10, 11, 12, 13])
+#: ASCII other than digits and letters.
+IS_NO_TERM = (_BYTES < 128) & ~(((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122)) & ~((_BYTES >= 48) & (_BYTES <= 57))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 #: A random 64-bit value per byte, the same for A-Z and a-z.
 _BYTE_VALUES = mix(_LOWER.astype(np.uint64) * GOLDEN)
@@ -72,12 +74,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space: starts and ends in ``data``, first word of each row.
+def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between bytes marked in ``gap``: starts and ends in ``data``, first word of each row.
 
     The last array has one entry more than there are rows. ``offsets`` start at 0.
     """
-    inside = ~IS_SPACE[data]
+    inside = ~gap[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     first, last = inside.copy(), inside.copy()
