@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pnlcast.llm import bpe, decontamination, exact_dedup, lexical_search, license_scan, near_dedup, personal_data, quality, token_blocks, url_filter, web_archive
+from pnlcast.llm import bpe, decontamination, exact_dedup, language_id, lexical_search, license_scan, near_dedup, personal_data, quality, token_blocks, url_filter, web_archive
 
 #: Sites and sections that are always allowed or blocked.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -67,3 +67,8 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item's words best."""
     return lexical_search.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    return language_id.document_languages(_table(spark, source_dir, "documents"))
