@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pnlcast.config import FIRST_LOAD_DATE, SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import audit, maintenance, mart
-from pnlcast.schemas import DATABASE_OPERATION, MART, OC_REVENUE
+from pnlcast.schemas import MART, OC_REVENUE
 from pnlcast.session import run_folder
 from pnlcast.sources.store import OperationLog, StoredTable
 from pnlcast.sources.tables import read_table
@@ -40,10 +40,11 @@ class Workspace:
         return f"{self.root}/mart_quarantine"
 
 
-def open_workspace(spark: SparkSession, root: str) -> Workspace:
+def open_workspace(spark: SparkSession, root: str, mart_name: str | None = None) -> Workspace:
+    """The stored tables under ``root``; with ``mart_name``, SQL reads the mart by that name."""
     return Workspace(
         root=root,
-        mart=StoredTable(spark, f"{root}/pnl_mart", MART),
+        mart=StoredTable(spark, f"{root}/pnl_mart", MART, mart_name),
         ledger=StoredTable(spark, f"{root}/oc_revenue", OC_REVENUE),
         log=OperationLog(spark, f"{root}/database_operation"),
     )
@@ -148,36 +149,19 @@ def stored_table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-STORED_TABLES = {"pnl_mart": MART, "oc_revenue": OC_REVENUE, "database_operation": DATABASE_OPERATION}
+def create_stored_tables(ws: Workspace) -> None:
+    """Create the mart, ledger and log tables if absent."""
+    ws.mart.create_if_absent()
+    ws.ledger.create_if_absent()
+    if not ws.log.exists():
+        ws.log.seed(ws.log.read())
 
 
-def create_stored_tables(spark: SparkSession, root: str) -> None:
-    """Create the mart, ledger and log tables if absent, in folders and in the session catalog.
-
-    Catalog tables are external: dropping one removes its catalog entry and
-    keeps its files.
-    """
-    for name, schema in STORED_TABLES.items():
-        path = f"{root}/{name}"
-        if name == "database_operation":
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-        else:
-            StoredTable(spark, path, schema).create_if_absent()
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        if name == "database_operation":
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
-        else:
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({cols}, gen INT, batch STRING) USING parquet "
-                f"PARTITIONED BY (gen, batch) LOCATION '{path}'"
-            )
-
-
-def drop_stored_table(spark: SparkSession, name: str) -> None:
-    """Drop the mart or ledger catalog entry (files are kept)."""
-    if name not in ("pnl_mart", "oc_revenue"):
+def drop_stored_table(ws: Workspace, name: str) -> bool:
+    """Drop the ``mart`` or the ``ledger`` with its rows; False when there was none. The log can't be dropped."""
+    if name not in ("mart", "ledger"):
         raise ValueError(f"only the mart or the ledger can be dropped, not {name!r}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return getattr(ws, name).drop()
 
 
 def stored_tables_create_drop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,26 +170,65 @@ def stored_tables_create_drop(spark: SparkSession, source_dir: str) -> DataFrame
     The mart is seeded with the legacy stored rows so the report shows a
     populated table beside an empty log and a dropped ledger.
     """
-    root = run_folder(spark, "stored_tables")
-    ws = open_workspace(spark, root)
+    ws = open_workspace(spark, run_folder(spark, "stored_tables"))
+    create_stored_tables(ws)
     maintenance.import_stored_mart(ws.mart, read_table(spark, source_dir, "mart_snapshot"))
-    create_stored_tables(spark, root)
-    drop_stored_table(spark, "oc_revenue")
-    catalog = {t.name for t in spark.catalog.listTables()}
+    drop_stored_table(ws, "ledger")
     rows = [
-        ("pnl_mart", "pnl_mart" in catalog),
-        ("oc_revenue", "oc_revenue" in catalog),
-        ("database_operation", "database_operation" in catalog),
+        (name, table.exists(), table.read().count() if table.exists() else None)
+        for name, table in (("pnl_mart", ws.mart), ("oc_revenue", ws.ledger), ("database_operation", ws.log))
     ]
-    status = spark.createDataFrame(rows, "table_name STRING, in_catalog BOOLEAN")
-    counts = ws.mart.read().agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("pnl_mart").alias("table_name"), "rows"
-    ).unionByName(
-        ws.log.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("database_operation").alias("table_name"), "rows")
-    )
-    return status.join(counts, "table_name", "left").select(
-        "table_name", "in_catalog", F.coalesce("rows", F.lit(0)).alias("rows")
-    )
+    return spark.createDataFrame(rows, "table_name STRING, is_stored BOOLEAN, rows BIGINT")
+
+
+def insert_from_view(ws: Workspace, view: str, batch: str) -> None:
+    """Insert the rows of a view into the named mart with SQL, columns by name, as one batch.
+
+    Readers by name see the batch only when it is complete.
+    """
+    columns = ", ".join(f"`{field.name}`" for field in MART.fields)
+    ws.mart.spark.sql(f"INSERT INTO {ws.mart.name} PARTITION (batch = '{batch}') ({columns}) SELECT {columns} FROM {view}")
+
+
+def stored_mart_sql_session(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
+    """Create, fill, delete from, refresh and drop the stored mart, and query it by name in SQL after every step.
+
+    One row per step: whether the name could be read, and the rows and sales it gave.
+    """
+    root = run_folder(spark, "stored_mart_sql")
+    name = f"stored_mart_{root[-12:]}"
+    ws = open_workspace(spark, root, name)
+    sources = _mart_sources(spark, source_dir)
+
+    def append() -> None:
+        view = f"{name}_rows"
+        legacy_mart(spark, source_dir).createOrReplaceTempView(view)
+        with maintenance.logged(ws.log, "append", period.load_time):
+            insert_from_view(ws, view, "legacy")
+        spark.catalog.dropTempView(view)
+
+    def logged(action: str, change) -> None:
+        with maintenance.logged(ws.log, action, period.load_time):
+            change()
+
+    steps = [
+        ("create", lambda: logged("create", ws.mart.create_if_absent)),
+        ("create", lambda: logged("create", ws.mart.create_if_absent)),
+        ("append", append),
+        ("delete", lambda: maintenance.delete_by_load_day(ws.mart, ws.log, DELETE_DAY, period.load_time)),
+        ("update_as_new", lambda: maintenance.refresh("update_as_new", ws.mart, ws.log, *sources, period=period)),
+        ("drop", lambda: logged("drop", ws.mart.drop)),
+        ("drop", lambda: logged("drop", ws.mart.drop)),
+        ("create", lambda: logged("create", ws.mart.create_if_absent)),
+    ]
+    rows = []
+    for number, (action, run) in enumerate(steps, 1):
+        run()
+        readable = spark.catalog.tableExists(name)
+        found = spark.sql(f"SELECT count(*), sum(gsv_excluded_vat) FROM {name}").first() if readable else (None, None)
+        rows.append((number, action, readable, *found))
+    spark.sql(f"DROP TABLE {name}")  # a name of this run only
+    return spark.createDataFrame(rows, "step INT, action STRING, readable BOOLEAN, rows BIGINT, gsv DOUBLE")
 
 
 def mart_snapshot_double_loads(spark: SparkSession, source_dir: str) -> DataFrame:

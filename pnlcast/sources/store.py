@@ -4,6 +4,7 @@ Layout of a table folder::
 
     <table>/gen=<g>/batch=<b>/part-*.parquet    committed batches
     <table>/gen=<g>/_BASE                       generation that replaced the whole table
+    <table>/gen=<g>/_DROPPED                    generation that ended the table
     <table>/gen=<g>/batch=<b>/_TOMBSTONE        batch emptied by a delete
     <table>/_staging/<run>/...                  writes in progress (hidden)
 
@@ -36,43 +37,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pnlcast.schemas import DATABASE_OPERATION
+from pnlcast.sources.catalog import follow
+from pnlcast.sources.files import FileSystem
+
 BASE_MARK = "_BASE"
+DROP_MARK = "_DROPPED"
 TOMBSTONE = "_TOMBSTONE"
 
 
-class _FileSystem:
-    """The Hadoop file system of a path, through the session's JVM."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._Path(path).getFileSystem(conf)
-
-    def exists(self, path: str) -> bool:
-        return bool(self.fs.exists(self._Path(path)))
-
-    def mkdirs(self, path: str) -> None:
-        self.fs.mkdirs(self._Path(path))
-
-    def touch(self, path: str) -> None:
-        self.fs.create(self._Path(path), False).close()
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self._Path(src), self._Path(dst)))
-
-    def glob(self, pattern: str) -> list[str]:
-        """Paths matching a glob pattern, in one listing call."""
-        found = self.fs.globStatus(self._Path(pattern))
-        return [] if found is None else [str(st.getPath().toUri().getPath()) for st in found]
-
-    def children(self, path: str) -> list[tuple[str, bool]]:
-        p = self._Path(path)
-        if not self.fs.exists(p):
-            return []
-        return [(s.getPath().getName(), bool(s.isDirectory())) for s in self.fs.listStatus(p)]
-
-
 def batch_id(load_time: dt.datetime, action: str, identity: object = None) -> str:
     """Sortable batch name from the load time, the action and what else tells two batches apart."""
     name = f"{load_time.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}Z-{action}"
@@ -80,24 +53,46 @@ def batch_id(load_time: dt.datetime, action: str, identity: object = None) -> st
 
 
 class StoredTable:
-    """A Parquet table with a declared schema and atomic batch commits."""
+    """A Parquet table with a declared schema and atomic batch commits.
+
+    With a ``name`` the table is also an entry of the session's catalog that
+    follows each commit, so SQL reads it by name and can insert into it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None):
         self.spark = spark
+        self.name = name
         self.path = path.rstrip("/")
         self.schema = schema
-        self._fs = _FileSystem(spark, self.path)
+        self._fs = FileSystem(spark, self.path)
 
     # -- layout ---------------------------------------------------------
     def exists(self) -> bool:
-        return self._fs.exists(self.path)
+        """Whether the table was created and not dropped since."""
+        gen = self.current_generation()
+        return gen is not None and not self._fs.exists(f"{self.path}/gen={gen}/{DROP_MARK}")
 
     def create_if_absent(self) -> bool:
-        """Create the empty table folder; True when it was absent."""
-        if self.exists():
-            return False
-        self._fs.mkdirs(self.path)
-        return True
+        """Create the empty table; True when it was absent."""
+        absent = not self.exists()
+        if absent:
+            self._publish(None, BASE_MARK)
+        elif self.name:
+            follow(self)
+        return absent
+
+    def drop(self) -> bool:
+        """Drop the table with its rows and its name; False when there was none.
+
+        Creating it again gives an empty table. The dropped files stay on disk,
+        like all superseded copies, until the table's owner removes them.
+        """
+        if self.name:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        existed = self.exists()
+        if existed:
+            self._publish(None, BASE_MARK, DROP_MARK)
+        return existed
 
     def generations(self) -> list[int]:
         names = [n for n, is_dir in self._fs.children(self.path) if is_dir]
@@ -163,9 +158,18 @@ class StoredTable:
     def _new_stage(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
 
-    def _publish(self, staged_gen: str, gen: int) -> None:
-        if not self._fs.rename(staged_gen, f"{self.path}/gen={gen}"):
+    def _publish(self, staged: str | None, *marks: str) -> int:
+        """Make a staged folder (or an empty one) the next generation; readers switch to it at once."""
+        gen = (self.current_generation() if self.generations() else -1) + 1
+        staged = staged or self._new_stage()
+        self._fs.mkdirs(staged)
+        for mark in marks:
+            self._fs.touch(f"{staged}/{mark}")
+        if not self._fs.rename(staged, f"{self.path}/gen={gen}"):
             raise RuntimeError(f"could not publish generation {gen} of {self.path}")
+        if self.name and DROP_MARK not in marks:
+            follow(self)
+        return gen
 
     def append_batch(self, df: DataFrame, batch: str) -> bool:
         """Publish ``df`` as one batch of the current generation.
@@ -176,17 +180,14 @@ class StoredTable:
         self.create_if_absent()
         if self.has_batch(batch):
             return False
-        gen = self.current_generation()
-        if gen is None:
-            gen = 0
-            self._fs.mkdirs(f"{self.path}/gen=0")
-            self._fs.touch(f"{self.path}/gen=0/{BASE_MARK}")
-        stage = self._new_stage()
+        gen, stage = self.current_generation(), self._new_stage()
         self._typed(df.withColumn("batch", F.lit(batch))).drop("batch").write.mode("errorifexists").parquet(
             f"{stage}/batch={batch}"
         )
         if not self._fs.rename(f"{stage}/batch={batch}", f"{self.path}/gen={gen}/batch={batch}"):
             raise RuntimeError(f"could not publish batch {batch} of {self.path}")
+        if self.name:
+            follow(self)
         return True
 
     def replace_all(self, df: DataFrame, batch: str | None = None) -> int:
@@ -195,16 +196,10 @@ class StoredTable:
         Rows go to batch ``batch``, or to the batches named in ``df``'s own
         ``batch`` column when ``batch`` is None.
         """
-        self.create_if_absent()
-        gens = self.generations()
-        gen = gens[-1] + 1 if gens else 0
-        staged = f"{self._new_stage()}/gen={gen}"
+        staged = self._new_stage()
         rows = df if batch is None else df.withColumn("batch", F.lit(batch))
         self._typed(rows).write.mode("errorifexists").partitionBy("batch").parquet(staged)
-        self._fs.mkdirs(staged)
-        self._fs.touch(f"{staged}/{BASE_MARK}")
-        self._publish(staged, gen)
-        return gen
+        return self._publish(staged, BASE_MARK)
 
     def replace_rows(
         self,
@@ -223,9 +218,7 @@ class StoredTable:
         self.create_if_absent()
         stored = flag(self.read(with_batch=True))
         affected = [r[0] for r in stored.filter(F.col("_drop")).select("batch").distinct().collect()]
-        gens = self.generations()
-        gen = gens[-1] + 1 if gens else 0
-        batch = f"{batch}-{gen}"
+        batch = f"{batch}-{self.current_generation() + 1}"
         parts = []
         if affected:
             parts.append(stored.filter(F.col("batch").isin(affected) & ~F.col("_drop")).drop("_drop"))
@@ -233,18 +226,17 @@ class StoredTable:
             parts.append(new_rows.withColumn("batch", F.lit(batch)))
         if not affected and new_rows is None:
             return None
-        staged = f"{self._new_stage()}/gen={gen}"
+        staged = self._new_stage()
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
         self._typed(rows).write.mode("errorifexists").partitionBy("batch").parquet(staged)
-        self._fs.mkdirs(staged)
         written = {n.split("=", 1)[1] for n, is_dir in self._fs.children(staged) if is_dir and n.startswith("batch=")}
         for b in affected:
             if b not in written:
                 self._fs.mkdirs(f"{staged}/batch={b}")
                 self._fs.touch(f"{staged}/batch={b}/{TOMBSTONE}")
-        self._publish(staged, gen)
+        self._publish(staged)
         return batch
 
 
@@ -252,15 +244,16 @@ class OperationLog:
     """Append-only log of table operations: ``(id, action, action_status, date_perform)``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        from pnlcast.schemas import DATABASE_OPERATION
-
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = DATABASE_OPERATION
-        self._fs = _FileSystem(spark, self.path)
+        self._fs = FileSystem(spark, self.path)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self.path)
 
     def read(self) -> DataFrame:
-        if not self._fs.exists(self.path):
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 

@@ -9,7 +9,7 @@ from conftest import data_dir
 from pnlcast import schemas
 from pnlcast.config import SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import maintenance
-from pnlcast.plans import table_jobs
+from pnlcast.plans import mart_jobs, table_jobs
 from pnlcast.sources.export import export_csv
 from pnlcast.sources.store import OperationLog, StoredTable
 from pnlcast.sources.tables import read_table
@@ -120,17 +120,62 @@ def test_operation_log_ids(spark, scratch):
     assert [r.id for r in log.read().orderBy("id").collect()] == [1, 2]
 
 
-def test_catalog_create_and_drop_keep_files(spark, scratch):
-    table_jobs.create_stored_tables(spark, scratch)
-    names = {t.name for t in spark.catalog.listTables()}
-    assert {"pnl_mart", "oc_revenue", "database_operation"} <= names
-    table_jobs.drop_stored_table(spark, "oc_revenue")
-    assert "oc_revenue" not in {t.name for t in spark.catalog.listTables()}
-    assert StoredTable(spark, f"{scratch}/oc_revenue", schemas.OC_REVENUE).exists()
+def test_create_and_drop(spark, scratch):
+    ws = table_jobs.open_workspace(spark, scratch)
+    for _ in range(2):
+        table_jobs.create_stored_tables(ws)
+    assert ws.mart.exists() and ws.ledger.exists() and ws.log.exists()
+    ws.mart.append_batch(rows(spark, 3), "a")
+    assert [table_jobs.drop_stored_table(ws, "mart") for _ in range(2)] == [True, False]
+    assert not ws.mart.exists() and ws.ledger.exists()
+    assert ws.mart.create_if_absent() and ws.mart.read().count() == 0  # old rows don't come back
+    assert ws.mart.append_batch(rows(spark, 2), "a") and ws.mart.read().count() == 2
     with pytest.raises(ValueError):
-        table_jobs.drop_stored_table(spark, "database_operation")
-    for name in ("pnl_mart", "database_operation"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        table_jobs.drop_stored_table(ws, "log")
+
+
+def test_name_in_sql_follows_every_commit(spark, scratch):
+    t = StoredTable(spark, f"{scratch}/mart", schemas.MART, "followed_mart")
+
+    def named():
+        return spark.sql("SELECT count(*) FROM followed_mart").first()[0]
+
+    t.create_if_absent()
+    assert named() == 0
+    t.append_batch(rows(spark, 3, dt.date(2024, 1, 1)), "a")
+    t.append_batch(rows(spark, 2, dt.date(2024, 1, 2)), "b")
+    assert named() == 5
+    t.replace_rows(lambda df: df.withColumn("_drop", F.col("partner") == "p1"), rows(spark, 4), "merge")
+    assert named() == t.read().count() == 7
+    # SQL inserts a batch; another session's handle on the same files sees it
+    rows(spark, 6).createOrReplaceTempView("more_rows")
+    table_jobs.insert_from_view(table_jobs.Workspace(scratch, t, None, None), "more_rows", "by-hand")
+    other = StoredTable(spark, f"{scratch}/mart", schemas.MART)
+    assert named() == other.read().count() == 13 and "by-hand" in other.batches()
+    other.append_batch(rows(spark, 1), "c")  # a commit without the name is caught up with
+    t.replace_rows(lambda df: df.withColumn("_drop", F.col("batch") == "by-hand"), None, "delete")
+    assert named() == t.read().count() == 8
+    t.replace_all(rows(spark, 1), "full")
+    assert named() == 1
+    with pytest.raises(ValueError, match="another table"):
+        StoredTable(spark, f"{scratch}/other", schemas.MART, "followed_mart").create_if_absent()
+    assert named() == 1
+    t.drop()
+    assert not spark.catalog.tableExists("followed_mart")
+
+
+def test_sql_session_over_the_stored_mart(spark):
+    src = data_dir("odd")
+    found = [tuple(row) for row in table_jobs.stored_mart_sql_session(spark, src).collect()]
+    legacy = table_jobs.legacy_mart(spark, src)
+    kept = legacy.where(F.coalesce(F.to_date("created_at") != F.lit(dt.date(2024, 6, 1)), F.lit(True)))
+    fresh = mart_jobs.pnl_mart(spark, src)
+    totals = [frame.agg(F.count("*"), F.sum("gsv_excluded_vat")).first() for frame in (legacy, kept, fresh)]
+    want = [("create", True, 0, None)] * 2 + [(a, True, *t) for a, t in zip(("append", "delete", "update_as_new"), totals, strict=True)]
+    want += [("drop", False, None, None)] * 2 + [("create", True, 0, None)]
+    assert [row[:4] for row in found] == [(n, *row[:3]) for n, row in enumerate(want, 1)]
+    assert [row[4] is None for row in found] == [row[3] is None for row in want]
+    assert [row[4] or 0 for row in found] == pytest.approx([row[3] or 0 for row in want], rel=1e-12)
 
 
 def daily_sources(spark):
