@@ -15,8 +15,11 @@ A series frame is ``(keys..., ds, y)``. The steps:
 The band is the central predictive interval. On observed days it spans the
 empirical quantiles of the series' residuals (sales noise is heavy-tailed, so a
 normal band would be too wide on ordinary days). On later days it spans those of
-the leave-one-out residuals, widened by the variance of the coefficients and of
-future trend changes, whose rate and size are those of the fitted changepoints.
+the leave-one-out residuals, widened by how far the level of the series' own earlier
+forecasts was off at the same distance: the series is also fitted as it was known
+91, 182, 273 and 364 days before its end. Series too short for that are widened
+by the variance of the coefficients and of future trend changes, whose rate and
+size are those of the fitted changepoints.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark.sql import types as T
 
 from pnlcast.config import DECLARED, STANDARD, ForecastSpec
 from pnlcast.operators.joins import size_checked_broadcast
+from pnlcast.operators.level_errors import STEP_DAYS, level_errors
 from pnlcast.operators.model_fit import fit_series
 from pnlcast.session import materialize
 
@@ -57,6 +61,7 @@ MODEL_FIELDS = [
     T.StructField("ahead_lower", T.DoubleType()),
     T.StructField("ahead_upper", T.DoubleType()),
     T.StructField("ahead_variance", T.ArrayType(T.DoubleType())),
+    T.StructField("level_errors", T.ArrayType(T.DoubleType())),
     T.StructField("converged", T.BooleanType()),
 ]
 
@@ -179,7 +184,7 @@ def _fit_group_fn(keys: list[str], spec: ForecastSpec):
             delta_scale=r.delta_scale, season_lengths=r.season_lengths, season_offsets=r.season_offsets,
             season_values=r.season_values, holiday_names=r.holiday_names, holiday_effects=r.holiday_effects,
             band_lower=r.band_lower, band_upper=r.band_upper, ahead_lower=r.ahead_lower, ahead_upper=r.ahead_upper,
-            ahead_variance=r.ahead_variance, converged=r.converged,
+            ahead_variance=r.ahead_variance, level_errors=level_errors(day, y, hol, spec, r), converged=r.converged,
         )
         return pd.DataFrame([row])
 
@@ -285,7 +290,7 @@ def score(
     z = _z(spec.interval_width)
     ok = c("status") == "ok"
     yhat = (trend_s + season_s + holiday_s) * c("y_scale")
-    # Noise quantiles, widened after the history by what coefficients and trend may add.
+    # Noise quantiles, widened after the history by known level errors, or by what coefficients and trend may add.
     # Days beyond the fitted horizon take the coefficient variance of its last day.
     days_ahead = F.datediff(F.col("ds"), c("last_ds"))
     later = days_ahead > 0
@@ -293,7 +298,8 @@ def score(
         later & (F.size(c("ahead_variance")) > 0),
         F.element_at(c("ahead_variance"), F.greatest(F.lit(1), F.least(days_ahead, F.size(c("ahead_variance"))))),
     ).otherwise(F.lit(0.0))
-    spread = F.lit(z * z) * (trend_var + coef_var)
+    known_error = F.get(c("level_errors"), F.least(F.floor((days_ahead - 1) / STEP_DAYS), F.size(c("level_errors")) - 1).cast("int"))
+    spread = F.coalesce(F.when(later, F.pow(known_error, 2)), F.lit(z * z) * (trend_var + coef_var))
     down = F.sqrt(F.pow(F.when(later, c("ahead_lower")).otherwise(c("band_lower")), 2) + spread) * c("y_scale")
     up = F.sqrt(F.pow(F.when(later, c("ahead_upper")).otherwise(c("band_upper")), 2) + spread) * c("y_scale")
     out = (
