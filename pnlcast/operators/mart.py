@@ -7,12 +7,11 @@ are left joins that keep every fan-out match: a fact inside two teams'
 overlapping envelopes, or with two contact versions or two account names,
 counts once per match, as the reporting has always done.
 
-Scale notes. The facts are pre-aggregated on the six columns the labels and
-joins read (day, province, service, channel, stop partner, customer) before
-any join, with map-side partial aggregation. Few rows agree in all six, so a hot
-customer stays large and its join relies on adaptive skew splitting. The envelope comes from the fixed-size contract
-table and is broadcast behind a row-count check; the contact-to-account map
-grows with the data and is joined by shuffle.
+Scale notes. The facts are shuffled once, by customer, for the join to the
+contact-to-account map, which grows with the data. Customers that hold a large share
+of the facts are spread over many tasks. The labels then leave few groups, which
+map-side partial sums make small before the only other shuffle. The envelope comes from the
+fixed-size contract table and is broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -97,8 +96,7 @@ def attach_dimensions(
 
     Adds ``ka_team``, ``acct_id`` and ``bd_name``; keeps every match. With
     ``split_hot_customers`` the customer join spreads customers holding a
-    large share of the rows over several tasks (for row-level facts; the
-    pre-aggregated path has already collapsed them). ``accounts`` is a
+    large share of the rows over several tasks. ``accounts`` is a
     prepared :func:`contact_accounts` frame, built here when not given.
     """
     if accounts is None:
@@ -209,19 +207,15 @@ def enriched_groups(
     period: ReportPeriod | None = None,
     rules: MartRules = RULES,
 ) -> DataFrame:
-    """Enriched and labelled facts, pre-aggregated on the label inputs.
+    """Enriched and labelled facts, ready to be summed by any of their columns.
 
-    Sums over these rows equal sums over :func:`fact_enriched`; ``rows``
-    counts the enriched rows each group stands for. The province is
-    lower-cased, as the mart groups it; ``team`` is the matched contract team.
+    One row per fact and match, like :func:`fact_enriched`, but with the province in lower
+    case, as the mart groups it; ``team`` is the matched contract team and
+    ``rows`` is 1.
     """
     period = period or ReportPeriod()
-    pre = (
-        window_facts(pnl_fact, period)
-        .groupBy(*LABEL_INPUTS)
-        .agg(*[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("rows"))
-    )
-    joined = attach_dimensions(pre, key_account, contact, bd_account, rules)
+    facts = window_facts(pnl_fact, period).select(*LABEL_INPUTS, *MEASURES)
+    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers=True)
     labels = label_columns(rules)
     return joined.select(
         "complete_date",
@@ -232,7 +226,7 @@ def enriched_groups(
         labels["project"].alias("project"),
         F.col("ka_team").alias("team"),
         *MEASURES,
-        "rows",
+        F.lit(1).alias("rows"),
     )
 
 
@@ -301,21 +295,12 @@ def mart_build_counts(
         F.count(F.when(in_win, 1)).alias("window_rows"),
         F.sum(F.when(in_win, F.col("gsv_excluded_vat"))).alias("window_gsv"),
     )
-    groups = enriched_groups(pnl_fact, key_account, contact, bd_account, period, rules)
-    enriched_stage = groups.agg(
-        F.sum("rows").alias("enriched_rows"),
-        F.sum("gsv_excluded_vat").alias("enriched_gsv"),
-    )
-    mart_stage = (
-        groups.groupBy(*MART_GROUP).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.count(F.lit(1)).alias("mart_rows")
-        )
+    groups = enriched_groups(pnl_fact, key_account, contact, bd_account, period, rules).groupBy(*MART_GROUP)
+    mart_stage = groups.agg(F.sum("rows").alias("rows"), F.sum("gsv_excluded_vat").alias("gsv")).agg(
+        F.sum("rows").alias("enriched_rows"), F.sum("gsv").alias("enriched_gsv"), F.count(F.lit(1)).alias("mart_rows")
     )
     cols = ["fact_rows", "window_rows", "enriched_rows", "mart_rows", "window_gsv", "enriched_gsv"]
-    stacked = (
-        fact_stage.unionByName(enriched_stage, allowMissingColumns=True)
-        .unionByName(mart_stage, allowMissingColumns=True)
-    )
+    stacked = fact_stage.unionByName(mart_stage, allowMissingColumns=True)
     out = stacked.agg(*[F.max(c).alias(c) for c in cols])
     return out.select(
         F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),

@@ -6,13 +6,23 @@ declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pnlcast.config import SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import mart
+from pnlcast.operators.requests import ExtractRequest, extracts
 from pnlcast.sources.tables import read_table
 
 PERIOD = SNAPSHOT_PERIOD
+#: Extracts that are made when a job names none.
+EXTRACTS = (
+    ExtractRequest("weekly", dt.date(2024, 5, 7), dt.date(2026, 1, 1), "week"),
+    ExtractRequest("quarterly", dt.date(2025, 2, 15), dt.date(2025, 12, 1), "quarter"),
+    ExtractRequest("fallback", dt.date(2025, 12, 1), dt.date(2026, 1, 1), "Month"),
+)
 
 
 def _mart_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ...]:
@@ -46,3 +56,9 @@ def key_account_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_build_counts(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
     """Row counts and totals at each stage of the mart build."""
     return mart.mart_build_counts(*_mart_inputs(spark, source_dir), period=period)
+
+
+def mart_extract_on_request(spark: SparkSession, source_dir: str, requests: Sequence[ExtractRequest] = EXTRACTS) -> DataFrame:
+    """The mart for several periods and grains at once, built from the days that any of them needs."""
+    period = ReportPeriod(start=min(r.start for r in requests), as_of=max(r.end for r in requests), load_time=PERIOD.load_time)
+    return extracts(pnl_mart(spark, source_dir, period), list(requests))

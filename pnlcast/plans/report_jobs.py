@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlcast.config import REPORT_START, SNAPSHOT_PERIOD
-from pnlcast.operators import analytics, audit, mart, series
+from pnlcast.operators import analytics, audit, bridges, mart, series
 from pnlcast.operators.hierarchy import account_chains, contact_roots
 from pnlcast.session import run_folder
 from pnlcast.sources.tables import read_table
@@ -192,3 +192,20 @@ def gsv_quantiles_by_service_approx(spark: SparkSession, source_dir: str) -> Dat
 
 def heavy_hitter_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.heavy_hitters(read_table(spark, source_dir, "pnl_fact"), 0.01)
+
+
+# -- bridges ----------------------------------------------------------------
+
+def customer_sales_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What new, returning, growing, shrinking and lost customers add to each month's sales."""
+    return bridges.customer_bridge(read_table(spark, source_dir, "pnl_fact"), PERIOD)
+
+
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, price and mix effects behind each province's sales against a year earlier."""
+    return bridges.change_drivers(_mart(spark, source_dir), (2024, 2025))
+
+
+def mart_to_net_sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What repeated rows, restated orders and double matches add to the mart's monthly sales."""
+    return bridges.net_sales_bridge(read_table(spark, source_dir, "pnl_fact"), _groups(spark, source_dir), PERIOD)
