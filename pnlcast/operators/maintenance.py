@@ -93,9 +93,13 @@ def incremental_refresh(
     bd_account: DataFrame,
     period: ReportPeriod | None = None,
     rules: MartRules = mart.RULES,
+    as_known: bool = False,
 ) -> DataFrame:
     """Append the mart rows of the days after the latest stored day, through yesterday.
 
+    With ``as_known`` the run sees only facts that had arrived by its load time, as it
+    would have on its day.
+
     A run is known by its load time and its last day. Rows of an earlier attempt
     of the same run are left out when finding the next day,
     so a rerun rebuilds exactly the same batch. A committed batch is not
@@ -111,11 +115,27 @@ def incremental_refresh(
         start = next_load_day(earlier)
         if not store.has_batch(batch):
             window = ReportPeriod(start=start, as_of=period.as_of, load_time=period.load_time)
+            if as_known:
+                pnl_fact = pnl_fact.filter(F.col("loaded_at") <= F.lit(period.load_time))
             rows = mart.pnl_mart(pnl_fact, key_account, contact, bd_account, window, rules=rules)
             store.append_batch(stamp(rows, period.load_time), batch)
     return store.read(with_batch=True).filter(F.col("batch") == batch).drop("batch")
 
 
+def scheduled_refreshes(store: StoredTable, log: OperationLog | None, sources: tuple[DataFrame, ...], runs: list[dt.datetime]) -> DataFrame:
+    """Incremental refreshes at the load times ``runs``, in order, each as it would have gone on its day.
+
+    Each run loads the days before its own (UTC) that are not stored yet, from the
+    facts that had arrived. Repeating runs appends nothing. Returns the rows of all runs.
+    """
+    periods = [ReportPeriod(as_of=run.astimezone(dt.timezone.utc).date(), load_time=run) for run in sorted(runs)]
+    for period in periods:
+        if refresh_batch(period) in store.live_batches():
+            continue  # later runs have moved the stored mart on
+        incremental_refresh(store, log, *sources, period=period, as_known=True)
+    return store.read(with_batch=True).filter(F.col("batch").isin([refresh_batch(period) for period in periods])).drop("batch")
+
+
 def full_refresh(
     store: StoredTable,
     log: OperationLog | None,

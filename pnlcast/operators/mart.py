@@ -206,6 +206,7 @@ def enriched_groups(
     bd_account: DataFrame,
     period: ReportPeriod | None = None,
     rules: MartRules = RULES,
+    split_hot_customers: bool = True,
 ) -> DataFrame:
     """Enriched and labelled facts, ready to be summed by any of their columns.
 
@@ -215,7 +216,7 @@ def enriched_groups(
     """
     period = period or ReportPeriod()
     facts = window_facts(pnl_fact, period).select(*LABEL_INPUTS, *MEASURES)
-    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers=True)
+    joined = attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers)
     labels = label_columns(rules)
     return joined.select(
         "complete_date",
@@ -241,6 +242,7 @@ def pnl_mart(
     period: ReportPeriod | None = None,
     grain: str = "day",
     rules: MartRules = RULES,
+    split_hot_customers: bool = True,
 ) -> DataFrame:
     """Sales, stops and revenue by day (or bucket), province, service type,
     customer type, partner and project.
@@ -249,7 +251,7 @@ def pnl_mart(
     and a sum over only NULLs is NULL.
     """
     period = period or ReportPeriod()
-    groups = enriched_groups(pnl_fact, key_account, contact, bd_account, period, rules)
+    groups = enriched_groups(pnl_fact, key_account, contact, bd_account, period, rules, split_hot_customers)
     groups = groups.withColumn("complete_date", date_bucket(F.col("complete_date"), grain))
     return groups.groupBy(*MART_GROUP).agg(*[F.sum(m).alias(m) for m in MEASURES])
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pnlcast.config import DECLARED, PRESETS, REPORT_START, SNAPSHOT_PERIOD, STA
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
+from pnlcast.operators.plan import yearly_plan
+from pnlcast.operators.requests import ForecastRequest, check_forecast_requests, requested_forecasts
 from pnlcast.plans import mart_jobs, table_jobs
 from pnlcast.session import materialize, run_folder
 from pnlcast.sources.export import export_csv
@@ -28,6 +31,13 @@ TRUCK = {"service_type": "truck"}
 BACKTEST_CUTOFFS = (dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 7, 1), dt.date(2025, 10, 1))
 BACKTEST_DAYS = 90
 MONTH_TO_DATE = dt.date(2025, 12, 15)
+PLAN_YEAR = 2026
+#: Forecasts that are made when a job names none.
+FORECASTS = (
+    ForecastRequest("all_gsv", "gsv_excluded_vat"),
+    ForecastRequest("bike_sgn_gsv", "gsv_excluded_vat", {"service_type": "bike", "province": "sgn"}),
+    ForecastRequest("han_stops", "stoppoint", {"province": "han"}, dt.date(2024, 1, 1), 90),
+)
 
 
 def _calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,6 +147,17 @@ def forecast_stoppoint_by_province(spark: SparkSession, source_dir: str, spec: F
     return fc.forecast(s, ["province"], _calendar(spark, source_dir), spec)
 
 
+def forecast_on_request(spark: SparkSession, source_dir: str, requests: Sequence[ForecastRequest] = FORECASTS) -> DataFrame:
+    """Forecasts of any slices, measures, history starts and horizons, several in one job."""
+    check_forecast_requests(list(requests))
+    return requested_forecasts(_mart(spark, source_dir), list(requests), _calendar(spark, source_dir))
+
+
+def stops_plan_reconciled(spark: SparkSession, source_dir: str, year: int = PLAN_YEAR) -> DataFrame:
+    """Daily stops planned for a year by province and service type, agreeing with services and total."""
+    return yearly_plan(_mart(spark, source_dir), _calendar(spark, source_dir), "stoppoint", year)
+
+
 def forecast_interval_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.interval_coverage(forecast_all_slices(spark, source_dir), SLICE)
 

@@ -10,20 +10,27 @@ read back from storage. The source folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pnlcast.config import FIRST_LOAD_DATE, SNAPSHOT_PERIOD, ReportPeriod
 from pnlcast.operators import audit, maintenance, mart
-from pnlcast.schemas import MART, OC_REVENUE
+from pnlcast.schemas import MART, MEASURES, OC_REVENUE
 from pnlcast.session import run_folder
 from pnlcast.sources.store import OperationLog, StoredTable
 from pnlcast.sources.tables import read_table
 
 PERIOD = SNAPSHOT_PERIOD
 DELETE_DAY = dt.date(2024, 6, 1)
+#: A season of weekly refreshes at 02:00 UTC.
+WEEKLY_RUNS = tuple(dt.datetime(2025, 10, 2, 2, tzinfo=dt.timezone.utc) + dt.timedelta(days=7 * week) for week in range(14))
+#: Months built at the same time; each is a small job of its own.
+MONTHS_AT_ONCE = 6
 
 
 @dataclass
@@ -96,6 +103,39 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str, period: Repor
     return maintenance.refresh("append", ws.mart, ws.log, *_mart_sources(spark, source_dir), period=period)
 
 
+def mart_scheduled_refresh(spark: SparkSession, source_dir: str, runs: Sequence[dt.datetime] = WEEKLY_RUNS) -> DataFrame:
+    """Refresh the stored mart at each scheduled time, from the facts known by then; returns the appended rows."""
+    ws = prepared_workspace(spark, source_dir, "mart_scheduled_refresh")
+    return maintenance.scheduled_refreshes(ws.mart, ws.log, _mart_sources(spark, source_dir), list(runs))
+
+
+def mart_partition_pruning_check(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
+    """Store the facts by month, build the mart month by month and report the rows each build read.
+
+    A build counts the rows that leave storage, before it drops any. Facts with wrong or missing days are
+    stored too, in partitions that no build reads.
+    """
+    root = run_folder(spark, "facts_by_month")
+    facts, *dimensions = _mart_sources(spark, source_dir)
+    month = F.date_format("complete_date", "yyyy-MM")
+    # a hash spreads each month over several files, however large it is
+    facts.withColumn("month", month).repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(4))).write.partitionBy("month").parquet(f"{root}/facts")
+    stored = spark.read.schema(T.StructType([*facts.schema.fields, T.StructField("month", T.StringType())])).parquet(f"{root}/facts")
+    counts = {row["month"]: row["count"] for row in stored.groupBy("month").count().collect()}
+    measures = [F.sum(m).alias(m) for m in MEASURES]
+
+    def build(name: str) -> tuple:
+        read = Observation()
+        scanned = stored.filter(F.col("month") == name).observe(read, F.count(F.lit(1)).alias("rows")).drop("month")
+        built = mart.pnl_mart(scanned, *dimensions, period=period, split_hot_customers=False).agg(F.count(F.lit(1)), *measures).first()
+        return (name, counts[name], read.get["rows"], *built)
+
+    months = sorted(name for name in counts if name and f"{period.start:%Y-%m}" <= name <= f"{period.end:%Y-%m}")
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        rows = list(pool.map(build, months))
+    return spark.createDataFrame(rows, "month STRING, stored_rows BIGINT, rows_read BIGINT, mart_rows BIGINT, gsv_excluded_vat DOUBLE, stoppoint DOUBLE, aha_revenue DOUBLE")
+
+
 def mart_late_day_merge(spark: SparkSession, source_dir: str, period: ReportPeriod = PERIOD) -> DataFrame:
     """Recompute stored days that received late facts; returns the replacement rows."""
     ws = prepared_workspace(spark, source_dir, "mart_late_day_merge")
