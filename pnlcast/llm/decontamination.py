@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlcast.llm.row_numbers import named_texts, number_rows, without_rows
+from pnlcast.llm.row_numbers import judged_by_row, number_rows, row_texts, without_rows
 from pnlcast.llm.scratch import Scratch, beside
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,16 +88,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     (at least one word in twenty is hit) and n_near (items whose two rarest
     terms meet within ``slack`` words of their distance in some window).
 
-    NULL texts and items have no words. Rows that repeat a doc_id are read as
-    one document and reported alike; rows with a NULL doc_id have NULL figures
-    and are not contaminated. Items with a NULL item_id are left out. Other
+    NULL texts and items have no words. Every row is judged by its own text, also where ids
+    repeat or are NULL. Items with a NULL item_id are left out. Other
     columns are ignored; with an empty benchmark nothing is hit.
 
     The index holds only postings of each window's two rarest terms, counted
     over all documents. Meeting places are confirmed on the documents' words.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return judged_by_row(docs.select("doc_id", "text"), lambda texts: _overlap(texts, benchmark, window, slack, scratch), scratch)
+
+
+def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, scratch: Scratch) -> DataFrame:
+    """The figures of :func:`contamination` for texts with a doc_id of their own."""
     windows = scratch.store(benchmark_windows(benchmark.where("item_id is not null"), window), "windows")
     phrases = windows.select("phrase", "size").distinct()
     terms = scratch.store(phrases.select(F.explode(F.split("phrase", " ")).alias("term")).distinct(), "terms")
@@ -134,7 +137,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated rows, each judged by its own text; rows with a NULL doc_id stay."""
+    """``docs`` without contaminated rows, each judged by its own text."""
     scratch = Scratch(docs.sparkSession, "uncontaminated")
     rows = number_rows(docs, scratch)
-    return without_rows(rows, contamination(named_texts(rows), benchmark).where("contaminated").select(F.col("doc_id").alias("row")), scratch)
+    return without_rows(rows, _overlap(row_texts(rows), benchmark, WINDOW_WORDS, SLACK, scratch).where("contaminated").select(F.col("doc_id").alias("row")), scratch)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlcast.llm.decontamination import document_words, lowered
+from pnlcast.llm.row_numbers import judged_by_row
 from pnlcast.llm.scratch import Scratch
 from pnlcast.llm.spans import match_spans
 
@@ -136,10 +137,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rule is tried only on documents that hold its keyword. A detection is
     dropped when it lies inside one of the same or a better priority; base
     phrases always count. NULL and empty texts have no words and no labels.
-    Rows that repeat a doc_id are reported alike, with the labels of all of
-    them; rows with a NULL doc_id get no labels. Other columns are ignored.
+    Every row is judged by its own text, also where ids repeat or are NULL. Other
+    columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "licenses")
+    return judged_by_row(docs.select("doc_id", "text"), lambda texts: _scan(texts, scratch), scratch)
+
+
+def _scan(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The result of :func:`scan_licenses` for texts with a doc_id of their own."""
     known = rules(docs.sparkSession)
     keywords = sorted({keyword for names in LICENSES.values() for keyword in names})
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_words().alias("words"), _may_hold_notice(F.coalesce("text", F.lit(""))).alias("gated"))

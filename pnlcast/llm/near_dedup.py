@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pnlcast.llm.components import connected_components
 from pnlcast.llm.flat_text import GOLDEN, mix, row_slices, utf8_column, word_hashes, word_ngrams, words
-from pnlcast.llm.row_numbers import first_of_each_group, named_texts, number_rows
-from pnlcast.llm.scratch import Scratch
+from pnlcast.llm.row_numbers import first_of_each_group, number_rows, row_texts
+from pnlcast.llm.scratch import Scratch, beside
 
 #: Bands of signature values. Two sets with a similarity of 0.8 share no band
 #: with a probability of (1 - 0.8**5)**30, about 7 in a million.
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     entries = scratch.store(entries.join(shared, "bucket").select("bucket", "id"), "entries")
 
-    compared = entries.select("id").distinct()
+    compared = beside(scratch.store(entries.select("id").distinct(), "compared"))
     sets = texts.withColumnRenamed("doc_id", "id").join(compared, "id", "left_semi").mapInArrow(
         partial(_shingle_sets, size=shingle_words), "id long, shingles array<long>"
     )
@@ -197,8 +197,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row left of each group, also where ids repeat; rows with a NULL doc_id stay."""
+    """``docs`` with one row left of each group, also where ids repeat or are NULL."""
     scratch = Scratch(docs.sparkSession, "dissimilar-texts")
     rows = number_rows(docs, scratch)
-    groups = near_duplicates(named_texts(rows), shingle_words, percent).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    groups = near_duplicates(row_texts(rows), shingle_words, percent).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
     return first_of_each_group(rows, groups, scratch)

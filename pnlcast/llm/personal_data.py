@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pnlcast.llm.row_numbers import judged_by_row
 from pnlcast.llm.scratch import Scratch
 from pnlcast.llm.spans import match_spans
 
@@ -174,11 +175,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
     classifier adds: telephone numbers without country code, credentials).
     Further spans never overlap those of the fixed patterns.
 
-    NULL counts as an empty text, which has no spans. Rows that repeat a doc_id
-    keep their own fixed spans and share the further ones. Rows with a NULL
-    doc_id have fixed spans only. Other columns are ignored.
+    NULL counts as an empty text, which has no spans. Every row is judged by its own text,
+    also where ids repeat or are NULL. Other columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
+    return judged_by_row(docs.select("doc_id", "text"), lambda texts: _spans(texts, scratch), scratch)
+
+
+def _spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The result of :func:`personal_data` for texts with a doc_id of their own."""
     text = F.coalesce("text", F.lit(""))
 
     def around(spans: Column) -> Column:
@@ -191,7 +196,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = scratch.store(found, "found")
 
     free = found.select("doc_id", F.explode(_free_candidates(F.col("base"), F.col("codes"), F.col("values"))).alias("span"))
-    judged = _classified(free.select("doc_id", "span.*").where("doc_id is not null").distinct(), scratch).where(F.col("probability") >= REPORTED)
+    judged = _classified(free.select("doc_id", "span.*").distinct(), scratch).where(F.col("probability") >= REPORTED)
     kind = F.when(F.col("telephone") == 1, "phone").otherwise("secret")
     rank = F.when(F.col("telephone") == 1, KINDS.index("phone")).otherwise(KINDS.index("secret"))
     further = judged.groupBy("doc_id").agg(F.collect_set(F.struct("start", rank.alias("rank"), "end", kind.alias("kind"))).alias("further"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlcast.llm.flat_text import IS_SPACE, mix, row_slices, span_hashes, utf8_column
-from pnlcast.llm.row_numbers import named_texts, number_rows, without_rows
+from pnlcast.llm.row_numbers import number_rows, row_texts, without_rows
 from pnlcast.llm.scratch import Scratch
 
 #: Weights of the model; an n-gram's hash names its weight.
@@ -106,8 +106,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, scratch: Scratch) ->
     ``labels`` holds (doc_id, quality). Of labels that have a document, the
     TRAINING_DOCUMENTS with the smallest hashes of doc_id are used, so the
     sample is bounded and does not depend on the order of rows. NULL labels are
-    left out. Without labelled documents all weights are 0 and every score is 0.5.
+    left out. Without labelled documents, as for empty tables, all weights are 0 and every score is 0.5.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
     known = known.join(docs.select(F.col("doc_id").alias("labelled_id")), "labelled_id", "left_semi").dropDuplicates(["labelled_id"])
     chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(TRAINING_DOCUMENTS)
@@ -155,8 +156,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without rows whose own text the model rejects; rows with a NULL doc_id stay."""
+    """``docs`` without rows whose own text the model rejects."""
     scratch = Scratch(docs.sparkSession, "good-quality")
     rows = number_rows(docs, scratch)
     weights = train_quality_model(docs, labels.where(~held_out(F.col("doc_id"))), scratch)
-    return without_rows(rows, quality_scores(named_texts(rows), weights).where("score < 0.5").select(F.col("doc_id").alias("row")), scratch)
+    return without_rows(rows, quality_scores(row_texts(rows), weights).where("score < 0.5").select(F.col("doc_id").alias("row")), scratch)

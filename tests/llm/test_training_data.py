@@ -110,7 +110,7 @@ def test_exact_duplicates(spark):
     assert found[1].text_sha256 == hashlib.sha256(b"b a").hexdigest()
     assert exact_dedup.exact_duplicates(docs(spark, [])).count() == 0
     unnamed = spark.createDataFrame([(None, "a"), (4, "a"), (9, "a")], "doc_id long, text string")
-    assert {row[0] for row in exact_dedup.drop_exact_duplicates(unnamed).collect()} == {None, 4}
+    assert {row[0] for row in exact_dedup.drop_exact_duplicates(unnamed).collect()} == {4}
 
 
 def test_contamination(spark):
