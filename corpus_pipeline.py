@@ -2,8 +2,7 @@
 
 Each stage takes (spark, docs, source_dir) and returns the documents that stay,
 with all their columns; the last one returns token counts and fingerprints. Every
-row is judged by its own text, also where rows repeat a doc_id. Rows with a NULL
-doc_id pass every filter.
+row is judged by its own text, also where rows repeat a doc_id or have none.
 """
 
 from __future__ import annotations
