@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from pnlcast.config import REPORT_START, SNAPSHOT_PERIOD
 from pnlcast.operators import analytics, audit, bridges, mart, series
+from pnlcast.operators.account_rule import account_rule_impact
+from pnlcast.operators.completion import completion_estimate
 from pnlcast.operators.hierarchy import account_chains, contact_roots
+from pnlcast.operators.statement import ledger_statement
 from pnlcast.session import run_folder
 from pnlcast.sources.tables import read_table
 
@@ -209,3 +212,20 @@ def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_to_net_sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """What repeated rows, restated orders and double matches add to the mart's monthly sales."""
     return bridges.net_sales_bridge(read_table(spark, source_dir, "pnl_fact"), _groups(spark, source_dir), PERIOD)
+
+
+def mart_account_rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whose sales would move if contacts counted towards their top-level account."""
+    return account_rule_impact(*_mart_sources(spark, source_dir), period=PERIOD)
+
+
+# -- closing ------------------------------------------------------------------
+
+def ledger_pnl_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly profit-and-loss statement of the ledger by company, team and sub-team."""
+    return ledger_statement(read_table(spark, source_dir, "oc_revenue"), PERIOD)
+
+
+def sales_completion_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final sales, stops and revenue expected of each month, counting orders still to arrive."""
+    return completion_estimate(read_table(spark, source_dir, "pnl_fact"), PERIOD)
