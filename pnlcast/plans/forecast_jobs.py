@@ -18,6 +18,7 @@ from pnlcast.config import DECLARED, PRESETS, REPORT_START, SNAPSHOT_PERIOD, STA
 from pnlcast.functions.dates import in_window, lit_date
 from pnlcast.operators import forecast as fc
 from pnlcast.operators import maintenance, mart, report, series
+from pnlcast.operators.period_totals import period_totals
 from pnlcast.operators.plan import yearly_plan
 from pnlcast.operators.requests import ForecastRequest, check_forecast_requests, requested_forecasts
 from pnlcast.plans import mart_jobs, table_jobs
@@ -32,6 +33,8 @@ BACKTEST_CUTOFFS = (dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 7, 1
 BACKTEST_DAYS = 90
 MONTH_TO_DATE = dt.date(2025, 12, 15)
 PLAN_YEAR = 2026
+#: Days on which the year then beginning is forecast: one to judge by, one to plan with.
+TOTALS_MADE_ON = (dt.date(2025, 1, 1), dt.date(2026, 1, 1))
 #: Forecasts that are made when a job names none.
 FORECASTS = (
     ForecastRequest("all_gsv", "gsv_excluded_vat"),
@@ -158,6 +161,11 @@ def stops_plan_reconciled(spark: SparkSession, source_dir: str, year: int = PLAN
     return yearly_plan(_mart(spark, source_dir), _calendar(spark, source_dir), "stoppoint", year)
 
 
+def period_totals_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly, quarterly and yearly totals per measure and service type, with bands for the totals."""
+    return period_totals(materialize(_mart(spark, source_dir)), _calendar(spark, source_dir), TOTALS_MADE_ON)
+
+
 def forecast_interval_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.interval_coverage(forecast_all_slices(spark, source_dir), SLICE)
 
