@@ -26,6 +26,10 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self.fs.rename(self._Path(src), self._Path(dst)))
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that the caller made in this run."""
+        self.fs.delete(self._Path(path), True)
+
     def glob(self, pattern: str) -> list[str]:
         """Paths matching a glob pattern, in one listing call."""
         found = self.fs.globStatus(self._Path(pattern))

@@ -201,6 +201,17 @@ class StoredTable:
         self._typed(rows).write.mode("errorifexists").partitionBy("batch").parquet(staged)
         return self._publish(staged, BASE_MARK)
 
+    def replace_batches(self, df: DataFrame) -> str:
+        """Publish new copies of all batches that ``df``'s ``batch`` column names, in one commit; returns their folder."""
+        staged = self._new_stage()
+        # by batch; adaptive execution splits large batches over several tasks
+        self._typed(df).hint("rebalance", "batch").write.mode("errorifexists").partitionBy("batch").parquet(staged)
+        return f"{self.path}/gen={self._publish(staged)}"
+
+    def discard_copy(self, folder: str) -> None:
+        """Remove a batch's copy that its writer published in this run and has replaced since."""
+        self._fs.remove(folder)
+
     def replace_rows(
         self,
         flag: Callable[[DataFrame], DataFrame],
