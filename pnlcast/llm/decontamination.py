@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pnlcast.llm.row_numbers import judged_by_row, number_rows, row_texts, without_rows
@@ -99,8 +101,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     return judged_by_row(docs.select("doc_id", "text"), lambda texts: _overlap(texts, benchmark, window, slack, scratch), scratch)
 
 
-def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, scratch: Scratch) -> DataFrame:
-    """The figures of :func:`contamination` for texts with a doc_id of their own."""
+class _Places(NamedTuple):
+    """Stored tables of one search: where benchmark windows occur in texts, and where they nearly do."""
+
+    windows: DataFrame
+    index: DataFrame
+    meetings: DataFrame
+    matches: DataFrame
+
+
+def _find(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, scratch: Scratch) -> _Places:
+    """Intersect the posting lists of each window's rarest terms and confirm the places on the texts' words."""
     windows = scratch.store(benchmark_windows(benchmark.where("item_id is not null"), window), "windows")
     phrases = windows.select("phrase", "size").distinct()
     terms = scratch.store(phrases.select(F.explode(F.split("phrase", " ")).alias("term")).distinct(), "terms")
@@ -112,11 +123,16 @@ def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, sc
     meetings = scratch.store(_meeting(index.where(F.col("term") != END), anchors, slack), "meetings")
     places = meetings.where("shift = 0 and start >= 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("places"))
     places = scratch.store(places.withColumnRenamed("doc_id", "place_id"), "places")
-    held = texts.join(beside(places), F.col("doc_id") == F.col("place_id")).select("doc_id", "places", document_words().alias("words"))
+    held = texts.join(beside(places, F.size("places")), F.col("doc_id") == F.col("place_id")).select("doc_id", "places", document_words().alias("words"))
     held = held.select("doc_id", F.explode(F.transform("places", lambda at: F.struct(at["start"].alias("start"), at["size"].alias("size"), F.concat_ws(" ", F.slice("words", at["start"] + 1, at["size"])).alias("phrase")))).alias("at"))
     held = held.select("doc_id", "at.start", "at.size", lowered(F.col("at.phrase")).alias("phrase"))
     matches = scratch.store(held.join(phrases, ["phrase", "size"]).distinct(), "matches")
+    return _Places(windows, index, meetings, matches)
+
 
+def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, scratch: Scratch) -> DataFrame:
+    """The figures of :func:`contamination` for texts with a doc_id of their own."""
+    windows, index, meetings, matches = _find(texts, benchmark, window, slack, scratch)
     ends = F.col("start") + F.col("size")
     spans = matches.groupBy("doc_id", "start").agg(F.max(ends).alias("end"))
     covered = F.expr("coalesce(max(end) over (partition by doc_id order by start rows between unbounded preceding and 1 preceding), 0)")
@@ -136,6 +152,33 @@ def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, slack: int, sc
     )
 
 
+def _runs(places: DataFrame) -> DataFrame:
+    """Join overlapping places (doc_id, item_id, kind, start, end) of one item in one text into runs."""
+    own = Window.partitionBy("doc_id", "item_id", "kind").orderBy("start", "end")
+    apart = F.col("start") >= F.coalesce(F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = places.withColumn("run", F.sum(apart.cast("int")).over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc_id", "item_id", "kind", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = SLACK) -> DataFrame:
+    """Where benchmark items stand in documents: doc_id, item_id, kind, start and end.
+
+    Places count words from 0, the end not included; overlapping windows of an item are
+    one place. ``kind`` is ``phrase`` for words that repeat exactly, and ``near`` where
+    only a window's two rarest terms stand within ``slack`` words of their distance, as in a
+    reworded copy. Odd rows are judged as by :func:`contamination`; texts without a match have no row.
+    """
+    scratch = Scratch(docs.sparkSession, "benchmark-matches")
+
+    def places(texts: DataFrame) -> DataFrame:
+        windows, _, meetings, matches = _find(texts, benchmark, window, slack, scratch)
+        near = meetings.join(matches, ["doc_id", "phrase", "start"], "left_anti")
+        kinds = [found.select("doc_id", "phrase", F.greatest("start", F.lit(0)).alias("start"), (F.col("start") + F.col("size")).alias("end"), F.lit(kind).alias("kind")) for kind, found in (("phrase", matches), ("near", near))]
+        return _runs(kinds[0].union(kinds[1]).join(windows.select("phrase", "item_id"), "phrase").drop("phrase"))
+
+    return judged_by_row(docs.select("doc_id", "text"), places, scratch)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without contaminated rows, each judged by its own text."""
     scratch = Scratch(docs.sparkSession, "uncontaminated")

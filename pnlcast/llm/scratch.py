@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlcast.session import run_folder
@@ -45,10 +45,12 @@ class Scratch:
 BROADCAST_ROWS = 1_000_000
 
 
-def beside(narrow: DataFrame) -> DataFrame:
+def beside(narrow: DataFrame, entries: Column | None = None) -> DataFrame:
     """A stored table of a few numbers per row, ready to be joined to whole texts.
 
     Up to BROADCAST_ROWS rows it is broadcast, so the texts stay where they are;
-    a larger one is left to a shuffled join.
+    a larger one is left to a shuffled join. Where rows hold arrays, ``entries``
+    gives an array's length, and the bound holds for all entries together.
     """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+    size = narrow.count() if entries is None else narrow.agg(F.coalesce(F.sum(entries), F.lit(0))).first()[0]
+    return F.broadcast(narrow) if size <= BROADCAST_ROWS else narrow

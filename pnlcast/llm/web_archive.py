@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import io
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -21,21 +23,31 @@ REVISIT_BYTES = 100
 #: An archive is closed beyond this size; two records are read at once if less than GAP lies between them.
 ARCHIVE_BYTES, GAP, RANGE_BYTES = 256 << 20, 64 << 10, 8 << 20
 
+#: Headers for the id of a record's page and, in a revisit, of the page that holds the payload.
+PAGE_ID, ORIGINAL = "X-Page-ID", "X-Original-Page-ID"
+
 INDEX = "page_id long, url string, payload_digest string, record_type string, archive string, offset long, length long"
 PAGE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record, compressed on its own."""
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, written: str, refers_to: int | None) -> bytes:
+    """One WARC/1.1 record, compressed on its own.
+
+    Page ids may repeat or be missing, so the record has an id of its own and page ids stand in
+    headers of their own. A page without a URL takes the record's id for one.
+    """
+    own_id = uuid.uuid4().urn
     kind = "response" if refers_to is None else "revisit"
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     headers = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-        "WARC-Target-URI": None if url is None else url.replace("\r", "%0D").replace("\n", "%0A"),
+        "WARC-Record-ID": f"<{own_id}>",
+        "WARC-Date": written,
+        "WARC-Target-URI": own_id if url is None else url.replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": f"sha256:{digest}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        PAGE_ID: page_id,
+        ORIGINAL: refers_to,
         "WARC-Profile": None if refers_to is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -63,7 +75,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, http, text.read(int(warc["Content-Length"]) - (text.tell() - start))
 
 
-def _write(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
+def _write(batches: Iterator[pd.DataFrame], folder: str, written: str) -> Iterator[pd.DataFrame]:
     """Write a partition's records to archives of its own and return their index.
 
     The names carry the attempt's number, so an attempt that was lost leaves
@@ -83,7 +95,7 @@ def _write(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFram
                         archive.close()
                     name = f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{number:04d}.warc.gz"
                     archive, offset, number = store.open_output_stream(f"{path}/{name}", compression=None), 0, number + 1
-                record = _record(page_id, url, payload, digest, len(payload), refers_to)
+                record = _record(page_id, url, payload, digest, written, refers_to)
                 archive.write(record)
                 rows.append((page_id, url, digest, "response" if refers_to is None else "revisit", name, offset, len(record)))
                 offset += len(record)
@@ -98,7 +110,7 @@ def write_archives(pages: DataFrame, scratch: Scratch) -> DataFrame:
 
     Of equal payloads of at least REVISIT_BYTES bytes, the page with the smallest
     page_id is a response and the others are revisits that name it. NULL html is
-    an empty payload, a NULL url leaves its header out, and a page with a NULL
+    an empty payload, a NULL url stays NULL, and a page with a NULL
     page_id is always a response. Rows that repeat a page_id are stored one by
     one, each as its own payload asks; the digest of a revisit tells which of
     them it means. An empty table gives an empty index.
@@ -110,9 +122,10 @@ def write_archives(pages: DataFrame, scratch: Scratch) -> DataFrame:
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last")
     revisits = payloads.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     scratch.make("archives")
+    written = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     # pages spread evenly by their ids and payloads, also where one of the two repeats
     records = own.join(revisits.hint("merge"), ["page_id", "digest"], "left")
-    return scratch.store(records.mapInPandas(partial(_write, folder=scratch.path("archives")), INDEX), "index")
+    return scratch.store(records.mapInPandas(partial(_write, folder=scratch.path("archives"), written=written), INDEX), "index")
 
 
 def _read(batches: Iterator[pd.DataFrame], folder: str, with_payload: bool) -> Iterator[pd.DataFrame]:
@@ -132,8 +145,7 @@ def _read(batches: Iterator[pd.DataFrame], folder: str, with_payload: bool) -> I
             yield name, held[0][0], sum(held[-1]) - held[0][0], held
 
     def page(number: str | None) -> int | None:
-        digits = (number or "").removeprefix("<urn:page:").removesuffix(">")
-        return int(digits) if digits else None
+        return None if number is None else int(number)
 
     for batch in batches:
         for name, start, size, records in ranges(batch):
@@ -146,7 +158,9 @@ def _read(batches: Iterator[pd.DataFrame], folder: str, with_payload: bool) -> I
                 if warc["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
                     raise ValueError(f"damaged record at {offset} in {name}: the digest does not match")
                 kind = warc["WARC-Type"]
-                rows.append((page(warc["WARC-Record-ID"]), warc.get("WARC-Target-URI"), int(http["Content-Length"]), digest, kind, page(warc.get("WARC-Refers-To")), payload if with_payload and kind == "response" else None))
+                url = warc["WARC-Target-URI"]
+                url = None if warc["WARC-Record-ID"] == f"<{url}>" else url
+                rows.append((page(warc.get(PAGE_ID)), url, int(http["Content-Length"]), digest, kind, page(warc.get(ORIGINAL)), payload if with_payload and kind == "response" else None))
             columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
             yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 

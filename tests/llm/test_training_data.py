@@ -126,6 +126,43 @@ def test_contamination(spark):
     assert decontamination.drop_contaminated(docs(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_contamination_of_random_texts_matches_a_plain_search(spark):
+    random = np.random.default_rng(11)
+
+    def text(length):  # few different words, so that windows often occur by chance
+        return " ".join(random.choice(["a", "B", "c1", "é"], length))
+
+    items = {f"i{n}": text(length) for n, length in enumerate([1, 2, 5, 7, 0, 9])}
+    texts = [text(length) for length in (0, 1, 3, 8, 40, 90, 200)] + [f"x {items['i5']} y. {items['i3']}", None]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    found = by_id(decontamination.contamination(docs(spark, texts), benchmark, window=6))
+    places = {}
+    for row in decontamination.benchmark_matches(docs(spark, texts), benchmark, window=6).where("kind = 'phrase'").collect():
+        places.setdefault((row.doc_id, row.item_id), set()).update(range(row.start, row.end))
+    expected = {}
+    for i, own in enumerate(texts):
+        words = (own or "").replace(".", "").lower().split()
+        for item, other in items.items():
+            terms = other.lower().split()
+            for at in range(max(1, len(terms) - 5) if terms else 0):
+                window = terms[at : at + 6]
+                for start in range(len(words) - len(window) + 1):
+                    if words[start : start + len(window)] == window:
+                        expected.setdefault((i, item), set()).update(range(start, start + len(window)))
+        hit = set().union(*(where for (doc, _), where in expected.items() if doc == i))
+        ids = sorted(item for doc, item in expected if doc == i)
+        assert (found[i].n_words, found[i].n_hit, found[i].n_items) == (len(words), len(hit), len(ids))
+        assert found[i].items_sha256 == hashlib.sha256(",".join(ids).encode()).hexdigest()
+    assert places == expected
+
+
+def test_reworded_passages_are_near_matches(spark):
+    item = " ".join(f"w{n}" for n in range(13))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs(spark, [f"z {item}", item.replace("w6", "new new"), "w6 w6"]), benchmark)
+    assert sorted((row.doc_id, row.kind, row.start, row.end) for row in found.collect()) == [(0, "phrase", 1, 14), (1, "near", 0, 13)]
+
+
 def test_personal_data_spans(spark):
     # made-up addresses and numbers
     texts = ["mail a.b@c.example or x@y", "1.2.3.4 and 300.1.1.1", "é 4111 1111 1111 1111, +1 (555) 555-5555", None, "9" * 40_000, "a@b.c%d@e.fg"]
@@ -175,7 +212,22 @@ def test_archives(spark):
     kept = scratch.Scratch(spark, "test")
     index = web_archive.write_archives(pages, kept)
     chosen = web_archive.read_archives(index.where("page_id = 2"), kept.path("archives")).collect()
-    assert [bytes(row.payload).decode() for row in chosen] == [long]
+    assert [(row.url, bytes(row.payload).decode()) for row in chosen] == [(None, long)]
+    assert web_archive.archive_pages(pages.limit(0)).count() == 0
+
+
+def test_records_have_the_headers_of_their_format(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "x" * 200, 0), (1, "http://a/", "x" * 200, 0), (None, None, "y", 0), (3, "http://b/", "x" * 200, 0)], "page_id long, url string, html string, offset int")
+    kept = scratch.Scratch(spark, "test")
+    headers = []
+    for row in web_archive.write_archives(pages, kept).collect():
+        with open(kept.path(f"archives/{row.archive}").removeprefix("file:"), "rb") as file:
+            file.seek(row.offset)
+            headers.append(web_archive.parse_record(file.read(row.length))[0])
+    required = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length", "Content-Type"}
+    assert all(required <= set(found) for found in headers)
+    assert len({found["WARC-Record-ID"] for found in headers}) == 4
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", found["WARC-Date"]) for found in headers)
 
 
 def test_quality_on_held_out_texts(spark):
