@@ -26,6 +26,20 @@ FACT_COLUMNS = [
     "user_id", "gsv_excluded_vat", "stoppoint", "aha_revenue", "loaded_at",
 ]
 
+# Tasks that share the rows of an audit by order, at least.
+ORDER_PARTS = 200
+
+
+def by_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with all rows of an order in one task.
+
+    Most orders occur once, so grouping them before the shuffle saves nothing and
+    would hold nearly all rows of a task in memory. Grouped after it, a task
+    holds its share of the orders only.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(ORDER_PARTS, parts), "order_id")
+
 
 def key_account_overlaps(envelope: DataFrame) -> DataFrame:
     """Partner envelopes of two different teams that intersect.
@@ -132,7 +146,7 @@ def quarantined_facts(checked: DataFrame) -> DataFrame:
 def fact_duplicate_rows(pnl_fact: DataFrame) -> DataFrame:
     """Groups of identical fact rows (NULL equal to NULL) occurring at least twice."""
     return (
-        pnl_fact.groupBy(*FACT_COLUMNS)
+        by_order(pnl_fact).groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
