@@ -155,13 +155,13 @@ def fact_duplicate_rows(pnl_fact: DataFrame) -> DataFrame:
 def latest_version_per_order(pnl_fact: DataFrame, earliest: bool = False) -> DataFrame:
     """One row per order: the version with the latest (or earliest) ``loaded_at``.
 
-    A partial aggregate per order, so no order's versions gather in one task
-    before the map-side combine.
+    Each version is compared with the best so far, so an order with many
+    versions takes no more memory than one with few.
     """
     pick = F.min_by if earliest else F.max_by
     row = F.struct(*[F.col(c) for c in FACT_COLUMNS])
     return (
-        pnl_fact.groupBy("order_id")
+        by_order(pnl_fact).groupBy("order_id")
         .agg(pick(row, F.col("loaded_at")).alias("r"))
         .select(*[F.col(f"r.{c}").alias(c) for c in FACT_COLUMNS])
     )
