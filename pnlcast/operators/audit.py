@@ -89,22 +89,21 @@ def fact_fanout_audit(
 ) -> DataFrame:
     """Orders reaching the mart more often than they occur among the facts.
 
-    Both sides are aggregated per order before the join, so the comparison
-    joins two frames already partitioned by order id.
+    Facts and matches are counted side by side in one aggregation, which takes
+    less memory than joining two.
     """
     period = period or ReportPeriod()
-    facts = (
-        mart.window_facts(pnl_fact, period)
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("gsv_excluded_vat").alias("fact_gsv"))
+    columns = ["order_id", "gsv_excluded_vat"]
+    facts = mart.window_facts(pnl_fact, period).select(*columns, F.lit(False).alias("enriched"))
+    enriched = mart.fact_enriched(pnl_fact, key_account, contact, bd_account, period, rules).select(*columns, F.lit(True).alias("enriched"))
+    gsv = F.col("gsv_excluded_vat")
+    orders = by_order(facts.unionByName(enriched).filter(F.col("order_id").isNotNull())).groupBy("order_id").agg(
+        F.count_if(~F.col("enriched")).alias("fact_rows"),
+        F.count_if("enriched").alias("enriched_rows"),
+        F.sum(F.when(~F.col("enriched"), gsv)).alias("fact_gsv"),
+        F.sum(F.when(F.col("enriched"), gsv)).alias("enr_gsv"),
     )
-    enriched = (
-        mart.fact_enriched(pnl_fact, key_account, contact, bd_account, period, rules)
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("enriched_rows"), F.sum("gsv_excluded_vat").alias("enr_gsv"))
-    )
-    joined = facts.join(enriched, "order_id").filter(F.col("enriched_rows") > F.col("fact_rows"))
-    return joined.select(
+    return orders.filter(F.col("enriched_rows") > F.col("fact_rows")).select(
         "order_id",
         "fact_rows",
         "enriched_rows",

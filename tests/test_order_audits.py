@@ -18,3 +18,7 @@ def test_fact_duplicate_rows_groups_after_the_shuffle(spark):
 
 def test_fact_order_latest_version_groups_after_the_shuffle(spark):
     assert not groups_orders_before_shuffle(report_jobs.fact_order_latest_version(spark, data_dir("sf0.001")))
+
+
+def test_fact_fanout_audit_groups_after_the_shuffle(spark):
+    assert not groups_orders_before_shuffle(report_jobs.fact_fanout_audit(spark, data_dir("sf0.001")))
