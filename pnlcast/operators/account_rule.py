@@ -20,7 +20,9 @@ def account_rule_impact(
     found on one side only has 0 rows and sales on the other.
 
     Both rules are judged in one pass: a contact whose account changes joins its
-    facts once for each rule, any other contact once for both.
+    facts once for each rule, any other contact once for both. Facts are summed by
+    customer, partners and team before that join, so a customer with many facts
+    brings few rows to it.
     """
     roots = contact_roots(contact).select(F.col("id").alias("root_id"), "root")
     account = mart.master_account_id(F.col("main_id"), F.col("id"))
@@ -35,12 +37,15 @@ def account_rule_impact(
     names = bd_account.select(F.col("main_id").alias("b_main_id"), F.col("name").alias("bd_name"))
     accounts = contacts.select("c_id", "a.*").join(names, F.col("acct_id") == F.col("b_main_id"), "left").drop("b_main_id")
 
-    facts = mart.window_facts(pnl_fact, period).select(*mart.LABEL_INPUTS, "gsv_excluded_vat")
-    joined = mart.attach_dimensions(facts, key_account, contact, bd_account, rules, split_hot_customers=True, accounts=accounts)
+    facts = mart.window_facts(pnl_fact, period).select("complete_date", "user_id", "partner", "stop_partner", "gsv_excluded_vat")
+    sums = mart.attach_contracts(facts, key_account, rules).groupBy("user_id", "partner", "stop_partner", "ka_team").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("gsv_excluded_vat").alias("gsv")
+    )
+    joined = sums.join(accounts, F.col("user_id") == F.col("c_id"), "left")
     labels = mart.label_columns(rules)
     sides = {side: F.coalesce(side, F.lit(1)) for side in ("before", "after")}  # facts without a contact count on both
-    rows = joined.select(labels["customer_type"].alias("customer_type"), labels["partner"].alias("partner"), "gsv_excluded_vat", *[c.alias(s) for s, c in sides.items()])
+    rows = joined.select(labels["customer_type"].alias("customer_type"), labels["partner"].alias("partner"), "rows", "gsv", *[c.alias(s) for s, c in sides.items()])
     return rows.groupBy("customer_type", "partner").agg(
-        *[F.sum(side).cast("bigint").alias(f"rows_{side}") for side in sides],
-        *[F.coalesce(F.sum(F.when(F.col(side) == 1, F.col("gsv_excluded_vat"))), F.lit(0.0)).alias(f"gsv_{side}") for side in sides],
+        *[F.sum(F.col("rows") * F.col(side)).cast("bigint").alias(f"rows_{side}") for side in sides],
+        *[F.coalesce(F.sum(F.when(F.col(side) == 1, F.col("gsv"))), F.lit(0.0)).alias(f"gsv_{side}") for side in sides],
     )

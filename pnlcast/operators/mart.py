@@ -83,6 +83,17 @@ def _envelope_side(key_account: DataFrame, rules: MartRules) -> DataFrame:
     return size_checked_broadcast(env)
 
 
+def attach_contracts(facts: DataFrame, key_account: DataFrame, rules: MartRules = RULES) -> DataFrame:
+    """Left-join facts to the contract envelopes of their effective partner; adds ``ka_team``."""
+    env = _envelope_side(key_account, rules)
+    ep = effective_partner(facts.partner, facts.stop_partner, rules)
+    return facts.join(
+        env,
+        (ep == env.ka_partner) & facts.complete_date.between(env.ka_start, env.ka_end),
+        "left",
+    )
+
+
 def attach_dimensions(
     facts: DataFrame,
     key_account: DataFrame,
@@ -105,14 +116,7 @@ def attach_dimensions(
         joined = salted_left_join(facts, accounts, "user_id", "c_id")
     else:
         joined = facts.join(accounts, facts.user_id == accounts.c_id, "left")
-    env = _envelope_side(key_account, rules)
-    ep = effective_partner(joined.partner, joined.stop_partner, rules)
-    joined = joined.join(
-        env,
-        (ep == env.ka_partner) & joined.complete_date.between(env.ka_start, env.ka_end),
-        "left",
-    )
-    return joined
+    return attach_contracts(joined, key_account, rules)
 
 
 def label_columns(rules: MartRules = RULES) -> dict[str, Column]:
