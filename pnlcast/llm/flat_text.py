@@ -6,8 +6,9 @@ nanoseconds and no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def frees_memory(step: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a step over Arrow batches return its freed memory to the system when its task ends.
+
+    Python workers live on between tasks. What the allocators keep for them would
+    add to the memory that later steps take on the same executor.
+    """
+
+    @wraps(step)
+    def run(*args, **options) -> Iterator[pa.RecordBatch]:
+        yield from step(*args, **options)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+            trim(0)
+
+    return run
+
+
 _BYTES = np.arange(256)
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(_BYTES, [32, 9, 10, 11, 12, 13])

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlcast.llm.components import connected_components
-from pnlcast.llm.flat_text import GOLDEN, mix, row_slices, utf8_column, word_hashes, word_ngrams, words
+from pnlcast.llm.flat_text import GOLDEN, frees_memory, mix, row_slices, utf8_column, word_hashes, word_ngrams, words
 from pnlcast.llm.row_numbers import first_of_each_group, number_rows, row_texts
 from pnlcast.llm.scratch import Scratch, beside
 
 #: Bands of signature values. Two sets with a similarity of 0.8 share no band
 #: with a probability of (1 - 0.8**5)**30, about 7 in a million.
 BANDS, BAND_ROWS = 30, 5
-#: Bytes of text hashed at once in a task.
-SLICE_BYTES = 1 << 20
+#: Bytes of text hashed at once in a task; its arrays take about 100 times as much memory.
+SLICE_BYTES = 1 << 18
 #: Rounds in which each bucket is compared with one of its members, before all
 #: that is still apart within a bucket is compared by rare shingles.
 PIVOT_ROUNDS = 2
@@ -68,6 +68,7 @@ def _distinct_shingles(column: pa.Array, size: int) -> Iterator[list[np.ndarray]
         yield [np.unique(grams[a:b]) for a, b in zip(places[:-1], places[1:], strict=True)]
 
 
+@frees_memory
 def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
@@ -88,6 +89,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             done += len(found)
 
 
+@frees_memory
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlcast.llm.flat_text import IS_SPACE, mix, row_slices, span_hashes, utf8_column
+from pnlcast.llm.flat_text import IS_SPACE, frees_memory, mix, row_slices, span_hashes, utf8_column
 from pnlcast.llm.row_numbers import number_rows, row_texts, without_rows
 from pnlcast.llm.scratch import Scratch
 
@@ -21,7 +21,8 @@ TRAINING_DOCUMENTS = 6000
 EPOCHS = 3
 #: FTRL-proximal: learning rate, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.1, 1.0, 0.02, 1.0
-SLICE_BYTES = 1 << 20
+#: Bytes of text handled at once in a task; its arrays take about 100 times as much memory.
+SLICE_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
@@ -74,6 +75,7 @@ def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield low, high - low, owners, names, np.sqrt(counts / total[owners])
 
 
+@frees_memory
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weights after a few passes of FTRL-proximal updates over (label, text) rows."""
     examples = []
@@ -81,6 +83,7 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = batch.column(0).to_pylist()
         for low, rows, owners, names, values in _features(batch.column(1)):
             edges = np.searchsorted(owners, np.arange(rows + 1))
+            names = names.astype(np.int32)  # kept for all examples until the training ends
             examples += [(labels[low + i], names[a:b], values[a:b]) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
     shift, scale = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     share = np.mean([label for label, _, _ in examples]) if examples else 0.5
@@ -122,6 +125,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, scratch: Scratch) ->
     return weights
 
 
+@frees_memory
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, rows, owners, names, values in _features(batch.column(1)):
