@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pnlcast.llm.flat_text import row_slices, utf8_column
+from pnlcast.llm.flat_text import frees_memory, row_slices, utf8_column
 from pnlcast.llm.pretokens import PieceEncoder
 
 SLICE_BYTES = 1 << 20
@@ -174,6 +174,7 @@ def _decimal(size: int) -> np.ndarray:
     return np.frombuffer(b"".join(f"{n},".encode().ljust(width, b"\0") for n in range(size)), np.uint8).reshape(size, width)
 
 
+@frees_memory
 def _fingerprint(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     bpe, encoder = _encoder(vocabulary)
     decimal = _decimal(len(bpe.lengths))

@@ -21,8 +21,8 @@ from pnlcast.llm.flat_text import span_hashes
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Size of the table of known pieces, and pieces after which a task starts it anew.
-TABLE_BITS, MOST_ENTRIES = 21, 2_000_000
+#: Size of the table of known pieces, and encoded pieces after which those that left the table are dropped.
+TABLE_BITS, MOST_ENTRIES = 20, 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -80,18 +80,27 @@ class PieceEncoder:
 
     def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], specials: dict[str, int]):
         self.encode_pieces, self.specials = encode_pieces, specials
-        self._clear()
-
-    def _clear(self) -> None:
         self.hashes = np.zeros(1 << TABLE_BITS, np.uint64)
         self.entries = np.zeros(1 << TABLE_BITS, np.int32)
         self.ids = np.zeros(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
+    def _ids(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all entries in one array, and where each entry's ids begin (one entry more)."""
+        counts = self.bounds[entries + 1] - self.bounds[entries]
+        total = np.concatenate(([0], np.cumsum(counts)))
+        return self.ids[np.arange(total[-1]) + np.repeat(self.bounds[entries] - total[:-1], counts)], total
+
+    def _drop_replaced(self) -> None:
+        """Keep the ids of those pieces alone that are still in the table."""
+        slots = np.flatnonzero(self.hashes)
+        self.ids, self.bounds = self._ids(self.entries[slots])
+        self.entries[slots] = np.arange(len(slots))
+
     def _entries(self, joined: str, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Entry of each piece in ``bounds``, after encoding the new ones."""
         if len(self.bounds) > MOST_ENTRIES:
-            self._clear()
+            self._drop_replaced()
         slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
         entries = self.entries[slots].astype(np.int64)
         missing = np.flatnonzero(self.hashes[slots] != hashes)
@@ -114,9 +123,7 @@ class PieceEncoder:
         starts = piece_starts(codes, places[:-1])
         ends = np.append(starts[1:], len(codes))[: len(starts)]
         entries = self._entries(joined, span_hashes(codes.astype(np.uint64), starts, ends), starts, ends)
-        counts = self.bounds[entries + 1] - self.bounds[entries]
-        total = np.concatenate(([0], np.cumsum(counts)))
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.bounds[entries] - total[:-1], counts)]
+        ids, total = self._ids(entries)
         return ids, total[np.searchsorted(starts, places)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
