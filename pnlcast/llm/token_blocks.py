@@ -9,6 +9,7 @@ and the stream position at regular steps: a reader can start at any of them.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pnlcast.llm.bpe import text_slices
+from pnlcast.llm.flat_text import frees_memory
 from pnlcast.llm.pretokens import PieceEncoder
 from pnlcast.llm.scratch import Scratch
 
@@ -110,7 +112,11 @@ def decode_block(block: bytes, table: FrequencyTable, first: int = 0, last: int
 
 @lru_cache(maxsize=2)
 def _library_encoder(vocabulary: str) -> PieceEncoder:
-    """The tokenizers library behind a cache of pieces."""
+    """The tokenizers library behind a cache of pieces.
+
+    Tasks already keep all cores busy, so the library starts no threads of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(vocabulary)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,19 +126,26 @@ def _library_encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(encode, {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()})
 
 
-_TOKENS = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary"
+_TOKENS = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary, counts binary"
 
 
+@frees_memory
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Ids of whole documents, each with its end id, in groups that fill one block."""
+    """Ids of whole documents, each with its end id, in groups that fill one block.
+
+    The task's last group also has the occurrences of each id in all its groups (counts).
+    """
     encoder, part = _library_encoder(vocabulary), TaskContext.get().partitionId()
     before, size, doc_ids, lengths, held = 0, 0, [], [], []
+    counts = np.zeros(1, np.int64)
 
-    def close() -> pa.RecordBatch:
-        data = np.concatenate(held).astype(np.uint32).tobytes()
+    def close(last: bool = False) -> pa.RecordBatch:
+        nonlocal counts
+        data = np.concatenate(held).astype(np.uint32)
+        counts = _sum_counts(counts, np.bincount(data))
         return pa.RecordBatch.from_pylist(
-            [{"part": part, "before": before, "doc_ids": doc_ids, "lengths": lengths, "ids": data}],
-            pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())]),
+            [{"part": part, "before": before, "doc_ids": doc_ids, "lengths": lengths, "ids": data.tobytes(), "counts": counts.tobytes() if last else None}],
+            pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary()), ("counts", pa.binary())]),
         )
 
     for batch in batches:
@@ -149,16 +162,22 @@ def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -
                 held.append(own)
                 size += len(own)
     if held:
-        yield close()
+        yield close(last=True)
+
+
+def _sum_counts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Sum of two arrays of counts per id; the shorter one lacks the highest ids."""
+    short, long = sorted((one, other), key=len)
+    total = long.astype(np.int64)
+    total[: len(short)] += short
+    return total
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, np.int64)
     for batch in batches:
         for data in batch.column(0):
-            own = np.bincount(np.frombuffer(data.as_buffer(), np.uint32), minlength=len(counts))
-            own[: len(counts)] += counts
-            counts = own
+            counts = _sum_counts(counts, np.frombuffer(data.as_buffer(), np.int64))
     symbols = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(symbols, pa.int32()), pa.array(counts[symbols], pa.int64())], ["symbol", "n"])
 
@@ -190,12 +209,12 @@ def write_token_blocks(docs: DataFrame, vocabulary_file: str, scratch: Scratch,
     tokens.write.option("compression", "zstd").parquet(scratch.path("tokens"))
     tokens = docs.sparkSession.read.schema(_TOKENS).parquet(scratch.path("tokens"))
 
-    counts = tokens.select("ids").mapInArrow(_count, "symbol int, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
+    counts = tokens.select("counts").dropna().mapInArrow(_count, "symbol int, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
     frequencies = scratch.store(counts.coalesce(1), "frequencies")
     starts, total = {}, 0
     for part, size in sorted(tokens.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).collect()):
         starts[part], total = total, total + size
-    blocks = tokens.mapInArrow(partial(_encode, table=read_frequencies(frequencies), starts=starts), "start long, doc_ids array<long>, lengths array<long>, block binary")
+    blocks = tokens.drop("counts").mapInArrow(partial(_encode, table=read_frequencies(frequencies), starts=starts), "start long, doc_ids array<long>, lengths array<long>, block binary")
     blocks = scratch.store(blocks, "blocks")
     scratch.drop("tokens")
     return blocks, frequencies
