@@ -24,6 +24,8 @@ SLICE_BYTES = 1 << 18
 #: Rounds in which each bucket is compared with one of its members, before all
 #: that is still apart within a bucket is compared by rare shingles.
 PIVOT_ROUNDS = 2
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 16
 
 
 def super_minhash(elements: np.ndarray, sets: np.ndarray, count: int, size: int) -> np.ndarray:
@@ -89,6 +91,20 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             done += len(found)
 
 
+def _sketches(found: list[np.ndarray]) -> pa.Array:
+    """Per set, whether an odd number of its shingles falls on each bit of a fixed width.
+
+    A shingle that two sets share flips the same bit in both, so their sketches
+    differ in at most as many bits as there are shingles in only one of them.
+    """
+    bits = SKETCH_WORDS * 64
+    odd = np.zeros((len(found), bits), np.uint8)
+    for row, shingles in enumerate(found):
+        odd[row] = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    words = np.packbits(odd, axis=1).view(np.int64).ravel()
+    return pa.FixedSizeListArray.from_arrays(pa.array(words), SKETCH_WORDS).cast(pa.list_(pa.int64()))
+
+
 @frees_memory
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -96,7 +112,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         for found in _distinct_shingles(batch.column(1), size):
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in found])))
             sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(found)), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(found)), sets, _sketches(found)], ["id", "shingles", "sketch"])
             done += len(found)
 
 
@@ -116,8 +132,10 @@ def _still_apart(labelled: DataFrame, sets: DataFrame, percent: int, scratch: Sc
     Similar sets have a shingle in common among the rarest of each: of n
     shingles, all but ``percent`` of them and one more. Documents that share only
     a frequent passage have none, so they make no pairs, and neither do copies
-    with more edits of their own than similar texts can have. The largest component
-    of a bucket is not compared with itself.
+    with more edits of their own than similar texts can have. Sketches tell most
+    others that are too different before they make a pair, so a large group of
+    half-similar texts gives few pairs. The largest component of a bucket is not
+    compared with itself.
     """
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
@@ -127,12 +145,16 @@ def _still_apart(labelled: DataFrame, sets: DataFrame, percent: int, scratch: Sc
     counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
     ranked = held.join(counts, "shingle").groupBy("id", "component", "rest", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles"))
     needed = F.ceil(F.col("size") * percent / 100 - 1e-9)
-    rare = ranked.select("id", "component", "rest", "size", F.posexplode(F.slice("shingles", 1, (F.col("size") - needed + 1).cast("int"))).alias("place", "at"))
-    rare = scratch.store(rare.where("at.n > 1").select("id", "component", "rest", F.col("size") - F.col("place"), "size", "at.shingle").toDF("id", "component", "rest", "left", "size", "shingle"), "rare-shingles")
-    other = rare.where("rest").select(F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("left").alias("other_left"), "shingle")
+    ranked = ranked.join(sets.select("id", "sketch"), "id")
+    rare = ranked.select("id", "component", "rest", "size", "sketch", F.posexplode(F.slice("shingles", 1, (F.col("size") - needed + 1).cast("int"))).alias("place", "at"))
+    rare = scratch.store(rare.where("at.n > 1").select("id", "component", "rest", F.col("size") - F.col("place"), "size", "sketch", "at.shingle").toDF("id", "component", "rest", "left", "size", "sketch", "shingle"), "rare-shingles")
+    other = rare.where("rest").select(F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("left").alias("other_left"), F.col("sketch").alias("other_sketch"), "shingle")
     # all that two sets share lies behind the first shingle they share, and must be enough
     near = (F.col("component") != F.col("other")) & ((100 + percent) * F.least("left", "other_left") >= percent * (F.col("size") + F.col("other_size")))
-    return rare.join(other, "shingle").where(near).select("id", "a")
+    # shingles in only one of two sets: at least as many as the bits in which their sketches differ
+    differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS))
+    alike = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    return rare.join(other, "shingle").where(near & alike).select("id", "a")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -169,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     compared = beside(scratch.store(entries.select("id").distinct(), "compared"))
     sets = texts.withColumnRenamed("doc_id", "id").join(compared, "id", "left_semi").mapInArrow(
-        partial(_shingle_sets, size=shingle_words), "id long, shingles array<long>"
+        partial(_shingle_sets, size=shingle_words), "id long, shingles array<long>, sketch array<long>"
     )
     sets = scratch.store(sets.dropDuplicates(["id"]), "sets")
 

@@ -89,6 +89,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_half_similar_texts_make_few_pairs(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    texts = []
+    for n in range(150):  # made-up copies whose own edits keep any two of them below 80%
+        words = [f"w{i}" for i in range(120)]
+        for at in random.choice(60, 6, replace=False) * 2:
+            words[at] = f"e{n}-{at}"
+        texts.append(" ".join(words))
+    compared, linked = [], near_dedup._linked
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return linked(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_linked", counted)
+    found = by_id(near_dedup.near_duplicates(docs(spark, texts), 2, 80))
+    assert all(row.kept for row in found.values())
+    assert compared[-1] < len(texts)
+
+
 def test_signature_places_agree_as_often_as_sets_overlap():
     random = np.random.default_rng(3)
     values = random.integers(0, 2**63, 1500).astype(np.uint64)
