@@ -19,18 +19,27 @@ TOLERANCE = 0.01
 
 
 def changed_envelopes(before: DataFrame, after: DataFrame, rules: MartRules = mart.RULES) -> DataFrame:
-    """Contract envelopes (partner, start_date, end_date) that only one of two contract tables gives."""
-    sides = mart.key_account_envelope(before, rules).unionByName(mart.key_account_envelope(after, rules))
-    once = sides.groupBy("team", "partner", "start_date", "end_date").agg(F.count(F.lit(1)).alias("sides")).filter("sides = 1")
-    return once.select("partner", "start_date", "end_date")
+    """Contract envelopes (team, partner, start_date, end_date) that only one of two contract tables gives.
+
+    ``added`` is 1 for an envelope of ``after`` and -1 for one of ``before``.
+    """
+    sides = mart.key_account_envelope(before, rules).withColumn("side", F.lit(-1)).unionByName(
+        mart.key_account_envelope(after, rules).withColumn("side", F.lit(1))
+    )
+    return sides.groupBy("team", "partner", "start_date", "end_date").agg(F.sum("side").alias("added")).filter("added <> 0")
 
 
 def affected_days(pnl_fact: DataFrame, envelopes: DataFrame, rules: MartRules = mart.RULES) -> DataFrame:
-    """Days (complete_date) with facts that one of ``envelopes`` covers."""
+    """Days (complete_date) with facts that match other contract teams since ``envelopes`` changed.
+
+    A renewed contract replaces its team's envelope by a longer one. Days that both
+    cover match as before, so only the days between the two ends are affected.
+    """
     facts = pnl_fact.select("complete_date", mart.effective_partner(F.col("partner"), F.col("stop_partner"), rules).alias("holder")).distinct()
     e = size_checked_broadcast(envelopes)
     covered = (F.col("holder") == e.partner) & F.col("complete_date").between(e.start_date, e.end_date)
-    return facts.join(e, covered, "left_semi").select("complete_date").distinct()
+    matches = facts.join(e, covered).groupBy("complete_date", "holder", "team").agg(F.sum("added").alias("added"))
+    return matches.filter("added <> 0").select("complete_date").distinct()
 
 
 def group_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -71,8 +80,8 @@ def contract_change_merge(
     """Replace the stored groups that changed contracts affect, in one commit, and report them.
 
     ``sources`` are the facts, the current contracts, the contacts and the business accounts;
-    ``earlier_contracts`` are those that the stored mart was built with. Only days on which a
-    changed contract covers facts are rebuilt, however old they are. Groups that come out as
+    ``earlier_contracts`` are those that the stored mart was built with. Only days with facts that
+    now match other contracts are rebuilt, however old they are. Groups that come out as
     stored stay untouched, and only batches holding changed groups are rewritten. A second run
     finds no changes. See :func:`group_changes` for the result.
     """

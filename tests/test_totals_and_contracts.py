@@ -4,7 +4,7 @@ import datetime as dt
 import math
 
 from pnlcast.config import ReportPeriod
-from pnlcast.operators.contract_changes import contract_change_merge
+from pnlcast.operators.contract_changes import affected_days, changed_envelopes, contract_change_merge
 from pnlcast.operators.mart import MART_GROUP, pnl_mart
 from pnlcast.operators.maintenance import stamp
 from pnlcast.operators.period_totals import period_totals
@@ -58,3 +58,22 @@ def test_only_groups_of_changed_contracts_are_replaced(spark, scratch):
     columns = [*MART_GROUP, "gsv_excluded_vat", "stoppoint", "aha_revenue"]
     built = pnl_mart(facts, current, *rest, period=PERIOD)
     assert sorted(map(str, store.read().select(*columns).collect())) == sorted(map(str, built.select(*columns).collect()))
+
+
+def test_a_renewed_contract_affects_only_the_days_it_adds(spark):
+    days = [DAY, dt.date(2024, 8, 1), dt.date(2024, 10, 1), None]
+    facts = spark.createDataFrame([(i, day, "HAN", "HAN-BIKE", "house", partner, None, 1.0, 1.0, 1.0, PERIOD.load_time) for i, day in enumerate(days) for partner in ("a", "b", None, "NULL")], PNL_FACT)
+    start, end, later = dt.date(2024, 4, 1), dt.date(2024, 6, 1), dt.date(2024, 9, 1)
+
+    def affected(before, after):
+        tables = [spark.createDataFrame(rows, KEY_ACCOUNT) for rows in (before, after)]
+        return sorted(r.complete_date for r in affected_days(facts, changed_envelopes(*tables)).collect())
+
+    first, renewal = ("north", "a", start, end), ("north", "a", end, later)
+    assert affected([first], [first, renewal, renewal]) == [days[1]]
+    assert affected([first, renewal], [first]) == [days[1]]
+    assert affected([(None, *first[1:])], [(None, *first[1:]), (None, *renewal[1:])]) == [days[1]]
+    # a second team's match, a moved contract and one without dates
+    assert affected([first], [first, ("south", "a", start, later)]) == days[:2]
+    assert affected([first], [("north", "b", start, end)]) == days[:1]
+    assert affected([first], [first, ("south", "a", None, None), ("north", None, start, later)]) == []
