mart_scheduled_refresh: read the facts once for all refreshes of a season

Symptom: Fourteen weekly refreshes read 175 million rows from 0.09 GB of tables with 4 million facts.
Evidence: Each refresh scanned all facts three times, twice to find large customers and once for the mart, though it loads only a week.
Fix: The facts that any of the refreshes can load are read once and kept in files sorted by day until the last refresh has ended, so each refresh reads little more than its own days.
Effect: at 1 GB of input CPU 1296 -> 648 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 2.27 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 144 -> 268 MB; at 6 GB of input CPU 3092 -> 2056 s, shuffle 6.69 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 115.12 -> 12.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 859 -> 609 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 2.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 144 -> 268 MB.

@@ -9,6 +9,7 @@ operation log, marked ``failed`` when the job raises.
 from __future__ import annotations
 
 import contextlib
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,9 @@ from pnlcast.config import FIRST_LOAD_DATE, MartRules, ReportPeriod
 from pnlcast.functions.dates import lit_date, parse_mixed_date, utc_date
 from pnlcast.operators import mart
 from pnlcast.operators.joins import size_checked_broadcast
-from pnlcast.schemas import MART, MART_SNAPSHOT, OC_REVENUE
+from pnlcast.schemas import MART, MART_SNAPSHOT, MEASURES, OC_REVENUE
+from pnlcast.session import run_folder
+from pnlcast.sources.files import FileSystem
 from pnlcast.sources.store import OperationLog, StoredTable, batch_id
 
 REFRESH_MODES = ("append", "update_as_new", "full")
@@ -48,14 +51,21 @@ def stamp(df: DataFrame, load_time: dt.datetime) -> DataFrame:
 
 
 @contextlib.contextmanager
-def logged(log: OperationLog | None, action: str, when: dt.datetime):
-    """Log ``success`` when the block finishes and ``failed`` when it raises."""
+def failure_logged(log: OperationLog | None, action: str, when: dt.datetime):
+    """Log ``failed`` when the block raises."""
     try:
         yield
     except BaseException:
         if log is not None:
             log.append(action, "failed", when)
         raise
+
+
+@contextlib.contextmanager
+def logged(log: OperationLog | None, action: str, when: dt.datetime):
+    """Log ``success`` when the block finishes and ``failed`` when it raises."""
+    with failure_logged(log, action, when):
+        yield
     if log is not None:
         log.append(action, "success", when)
 
@@ -122,17 +132,41 @@ def incremental_refresh(
     return store.read(with_batch=True).filter(F.col("batch") == batch).drop("batch")
 
 
+def facts_by_day(pnl_fact: DataFrame, period: ReportPeriod, folder: str) -> DataFrame:
+    """Store the facts of ``period`` that had arrived by its load time, with the columns that the mart reads.
+
+    They are sorted by day in each file, so reading a few days skips most of the others.
+    """
+    known = mart.window_facts(pnl_fact, period).filter(F.col("loaded_at") <= F.lit(period.load_time))
+    known = known.select(*mart.LABEL_INPUTS, *MEASURES, "loaded_at")
+    known.sortWithinPartitions("complete_date").write.parquet(folder)
+    return pnl_fact.sparkSession.read.schema(known.schema).parquet(folder)
+
+
 def scheduled_refreshes(store: StoredTable, log: OperationLog | None, sources: tuple[DataFrame, ...], runs: list[dt.datetime]) -> DataFrame:
     """Incremental refreshes at the load times ``runs``, in order, each as it would have gone on its day.
 
     Each run loads the days before its own (UTC) that are not stored yet, from the
     facts that had arrived. Repeating runs appends nothing. Returns the rows of all runs.
+
+    The source's facts are read once: those that any of the runs can load are kept by day until the last run.
     """
     periods = [ReportPeriod(as_of=run.astimezone(dt.timezone.utc).date(), load_time=run) for run in sorted(runs)]
-    for period in periods:
-        if refresh_batch(period) in store.live_batches():
-            continue  # later runs have moved the stored mart on
-        incremental_refresh(store, log, *sources, period=period, as_known=True)
+    stored = store.live_batches()
+    waiting = [period for period in periods if refresh_batch(period) not in stored]
+    if waiting:
+        pnl_fact, *dimensions = sources
+        folder = run_folder(store.spark, "facts_by_day")
+        try:
+            with failure_logged(log, "append", waiting[0].load_time):
+                season = dataclasses.replace(waiting[-1], start=next_load_day(store.read()))
+                facts = facts_by_day(pnl_fact, season, folder)
+            for period in waiting:
+                if store.has_batch(refresh_batch(period)):
+                    continue  # the same run, given twice
+                incremental_refresh(store, log, facts, *dimensions, period=period, as_known=True)
+        finally:
+            FileSystem(store.spark, folder).remove(folder)
     return store.read(with_batch=True).filter(F.col("batch").isin([refresh_batch(period) for period in periods])).drop("batch")
 
 

@@ -96,6 +96,27 @@ def test_scheduled_refreshes_load_each_day_once_as_it_was_known(spark, scratch):
     assert log.read().count() == 3
 
 
+def test_scheduled_refreshes_read_the_facts_once(spark, scratch):
+    """Made-up orders: one comes twice, one has no customer and no sums, one has no day."""
+    day, late, at = dt.date(2025, 1, 2), dt.date(2025, 1, 9), dt.datetime(2025, 1, 9, 18, tzinfo=UTC)
+    row = (1, day, "SGN", "SGN-BIKE", "house", "NULL", "1", 10.0, 1.0, 2.0, at - dt.timedelta(days=7))
+    rows = [row, row, (2, late, None, None, None, None, None, None, None, None, at), (3, None, *row[2:])]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    facts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schemas.PNL_FACT)
+    rest = [spark.createDataFrame([], schema) for schema in (schemas.KEY_ACCOUNT, schemas.CONTACT, schemas.BD_ACCOUNT)]
+    store, log = StoredTable(spark, f"{scratch}/mart", schemas.MART), OperationLog(spark, f"{scratch}/log")
+    runs = [dt.datetime(2025, 1, day, 2, tzinfo=UTC) for day in (4, 7, 7, 10)]
+    for _ in range(2):
+        found = maintenance.scheduled_refreshes(store, log, (facts, *rest), runs).orderBy("complete_date").collect()
+        assert [(r.complete_date, r.partner, r.gsv_excluded_vat, r.created_at.day) for r in found] == [(day, None, 20.0, 4), (late, None, None, 10)]
+        assert (read.value, log.read().count()) == (len(rows), 3)
+
+
 def test_monthly_builds_read_only_their_month(spark, small_mart):
     for scale in ("sf0.001", "odd"):
         found = table_jobs.mart_partition_pruning_check(spark, data_dir(scale)).collect()
